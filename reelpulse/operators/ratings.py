@@ -18,14 +18,13 @@ from reelpulse.operators.catalogue import movie_genres, readable_rows, titled_ro
 def require_complete(ratings: DataFrame) -> DataFrame:
     """Fail the job on any rating without a movie id or a rating value.
 
-    Both output columns carry the check, so it survives whichever of them a
-    later step keeps.
+    The check is a row filter over both columns, so it runs (and keeps both
+    columns read) whatever a later step selects or counts.
     """
     bad = F.col("movie_id").isNull() | F.col("rating").isNull()
     fail = F.raise_error(F.lit("a rating line lacks its movie id or rating"))
-    return ratings.select(
-        F.when(bad, fail).otherwise(F.col("movie_id")).cast("bigint").alias("movie_id"),
-        F.when(bad, fail).otherwise(F.col("rating")).cast("double").alias("rating"))
+    return (ratings.where(F.coalesce(F.when(bad, fail).cast("boolean"), F.lit(True)))
+            .select("movie_id", "rating"))
 
 
 def movie_stats(ratings: DataFrame) -> DataFrame:

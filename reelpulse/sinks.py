@@ -51,12 +51,3 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{_PREFIX}{version}")
-
-    def mark(self, name: str) -> None:
-        """Record ``name`` (an applied batch id) next to the versions."""
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/applied/{name}"), True).close()
-
-    def has_mark(self, name: str) -> bool:
-        fs, jvm = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/applied/{name}")))
