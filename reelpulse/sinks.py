@@ -45,7 +45,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version
-        if v is None:
+        if v is None or v not in self.versions():
             return None
         return self.spark.read.parquet(f"{self.path}/{_PREFIX}{v}")
 
