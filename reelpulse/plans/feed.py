@@ -12,6 +12,7 @@ from reelpulse.operators import event_time as et
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
 from reelpulse.operators import posts as ps
+from reelpulse.operators import tag_graph
 from reelpulse.sources.tables import read_table
 
 
@@ -150,3 +151,13 @@ def gated_posts_per_language_window(spark: SparkSession, folder: str) -> DataFra
 
 def gated_top_hashtag_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return fw.top_hashtag_per_window(gated_posts(spark, folder))
+
+
+# Co-occurrence graph.
+
+def hashtag_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_graph.cooccurrence_components(_posts(spark, folder))
+
+
+def hashtag_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_graph.tag_rank(_posts(spark, folder))
