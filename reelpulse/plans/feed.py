@@ -12,7 +12,7 @@ from reelpulse.operators import event_time as et
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
 from reelpulse.operators import posts as ps
-from reelpulse.operators import tag_graph
+from reelpulse.operators import models, tag_graph
 from reelpulse.sources.tables import read_table
 
 
@@ -161,3 +161,7 @@ def hashtag_cooccurrence_components(spark: SparkSession, folder: str) -> DataFra
 
 def hashtag_rank(spark: SparkSession, folder: str) -> DataFrame:
     return tag_graph.tag_rank(_posts(spark, folder))
+
+
+def post_language_identifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.language_predictions(_posts(spark, folder))

@@ -132,3 +132,8 @@ def repeated_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_genre_rating_median(spark: SparkSession, folder: str) -> DataFrame:
     return rt.genre_rating_median(_movies(spark, folder), _ratings(spark, folder))
+
+
+def rating_prediction_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    from reelpulse.operators.models import rating_predictions
+    return rating_predictions(read_table(spark, folder, "ratings"))
