@@ -20,26 +20,38 @@ DEFAULT_BUCKET_SECONDS = 60
 
 
 def posts_with_creation_time(messages: DataFrame) -> DataFrame:
-    """``seq, ts, language, created`` once per seq, for posts with a readable created_at."""
+    """``seq, ts, language, created`` for posts with a readable created_at.
+
+    Repeated deliveries of a message are still present; ``mark_late`` drops
+    them where they meet anyway.
+    """
     fields = F.from_json(F.col("value"), "lang STRING, created_at STRING")
     return (messages.where(msg.object_keys(F.col("value")).isNotNull())
             .select("seq", "ts", fields.alias("j"))
             .select("seq", "ts", msg.text_field(F.col("j.lang")).alias("language"),
                     msg.created_at_time(F.col("j.created_at")).alias("created"))
-            .dropDuplicates(["seq"])
             .where(F.col("created").isNotNull()))
 
 
 def mark_late(posts: DataFrame, lateness: str = "10 minutes",
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Adds ``late``: created more than ``lateness`` before the running maximum."""
+    """Adds ``late``: created more than ``lateness`` before the running maximum.
+
+    Each message is kept once, even when delivered twice.
+    """
     b = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
     p = posts.withColumn("b", b)
     before_bucket = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (p.groupBy("b").agg(F.max("created").alias("bucket_max"))
              .select("b", F.max("bucket_max").over(before_bucket).alias("carry")))
-    before_row = Window.partitionBy("b").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("prior_in_bucket", F.max("created").over(before_row)).join(carry, "b")
+    order = Window.partitionBy("b").orderBy("ts", "seq")
+    before_row = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Copies of a message share ts and seq, so they sit next to each other.
+    p = (p.withColumn("prior_in_bucket", F.max("created").over(before_row))
+         .withColumn("prev_seq", F.lag("seq").over(order))
+         .where(F.col("prev_seq").isNull() | (F.col("prev_seq") != F.col("seq")))
+         .drop("prev_seq")
+         .join(carry, "b"))
     prior = F.greatest("prior_in_bucket", "carry")
     late = F.coalesce(F.col("created") < prior - F.expr(f"INTERVAL {lateness}"), F.lit(False))
     return p.withColumn("late", late).drop("b", "prior_in_bucket", "carry")

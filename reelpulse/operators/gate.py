@@ -5,13 +5,14 @@ write wins and flags never expire.  Posts and control pairs are taken in
 order of ``ts``, then controls before posts, then ``seq``, then ``pos``; a
 post is admitted when its exact language key is on at its turn.
 
-The table form never sorts a whole language.  Control lines become, per
-language, intervals ``[valid_from, valid_to)`` of constant state.  Posts then
-join the enabled intervals on ``(language, time bucket)`` plus a range test;
-each interval is listed under every bucket it overlaps, so one bucket holds
-only the intervals touching it, and a busy language spreads over as many
-tasks as it has buckets.  Adaptive execution broadcasts the interval side
-when its measured size is small and otherwise shuffles both sides.
+The table form never sorts a whole language and never compares a post with
+more than its own time bucket.  Posts and per-line settings are partitioned
+by ``(language, time bucket)``; inside a bucket a running ``last`` carries
+the flag forward.  The flag a bucket starts with comes from per-bucket
+summaries (one row per language and bucket), ordered per language.  The
+work is one sort of each bucket, whatever the number of control lines, and a
+language holding a third of all posts spreads over as many tasks as it has
+buckets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions import controls as ctl
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def _bucket(ts_col, seconds: int):
@@ -81,49 +82,68 @@ def language_enabled_intervals(pairs: DataFrame,
 
 
 def mark_admitted(posts: DataFrame, pairs: DataFrame,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, may_repeat: bool = False) -> DataFrame:
     """Posts with an ``admitted`` flag from the gate state at their turn.
 
-    Open-ended intervals are listed up to the bucket of the latest post, a
-    scalar subquery over the posts' time column.
+    With ``may_repeat`` the posts may still hold repeated rows of one ``seq``
+    (identical copies); they are dropped inside the same bucket partitions,
+    where copies sit next to each other, so no separate shuffle by ``seq``
+    is needed.
     """
-    horizon = posts.select(F.max("ts")).scalar()
-    on = (language_enabled_intervals(pairs, bucket_seconds)
-          .where(F.col("enabled") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))))
-    last_bucket = F.coalesce(_bucket(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_seconds),
-                             F.greatest(_bucket(horizon, bucket_seconds), _bucket(F.col("valid_from"), bucket_seconds)))
-    calendar = on.select(
-        "language", "valid_from", "valid_to",
-        F.explode(F.sequence(_bucket(F.col("valid_from"), bucket_seconds), last_bucket)).alias("b"))
-    p = posts.withColumn("b", _bucket(F.col("ts"), bucket_seconds)).alias("p")
-    c = calendar.alias("c")
-    cond = ((F.col("p.language") == F.col("c.language")) & (F.col("p.b") == F.col("c.b"))
-            & (F.col("p.ts") >= F.col("c.valid_from"))
-            & (F.col("c.valid_to").isNull() | (F.col("p.ts") < F.col("c.valid_to"))))
-    joined = p.join(c, cond, "left")
-    return joined.select(*[F.col(f"p.{name}") for name in posts.columns],
-                         F.col("c.valid_from").isNotNull().alias("admitted"))
+    cols = posts.columns
+    settings = line_settings(pairs).withColumn("b", _bucket(F.col("ts"), bucket_seconds))
+    post_rows = posts.withColumn("b", _bucket(F.col("ts"), bucket_seconds)) \
+                     .withColumn("kind", F.lit(1)).withColumn("enabled", F.lit(None).cast("boolean"))
+    control_rows = settings.select("language", "ts", "seq", "b", F.lit(0).alias("kind"), "enabled")
+    events = post_rows.unionByName(control_rows, allowMissingColumns=True)
+    order = Window.partitionBy("language", "b").orderBy("ts", "kind", "seq")
+    flagged = (events
+               .withColumn("flag", F.last("enabled", ignorenulls=True).over(
+                   order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("prev_seq", F.lag("seq").over(order))
+               .withColumn("prev_kind", F.lag("kind").over(order))
+               .where(F.col("kind") == 1))
+    if may_repeat:
+        flagged = flagged.where(~F.coalesce((F.col("prev_kind") == 1) & (F.col("prev_seq") == F.col("seq")),
+                                            F.lit(False)))
+    # The flag a bucket starts with, from settings alone: the last setting of
+    # each setting bucket holds for the following buckets up to the next
+    # setting bucket; after a language's last setting bucket its final flag
+    # holds.  These tables have one row per language and bucket at most.
+    bucket_last = (settings.groupBy("language", "b")
+                   .agg(F.max(F.struct("ts", "seq", "enabled")).alias("l"))
+                   .select("language", "b", F.col("l.enabled").alias("last")))
+    spans = bucket_last.withColumn("b_next", F.lead("b").over(Window.partitionBy("language").orderBy("b")))
+    calendar = (spans.where(F.col("b_next").isNotNull())
+                .select("language", F.explode(F.sequence(F.col("b") + 1, F.col("b_next"))).alias("b"),
+                        F.col("last").alias("carry")))
+    tail = spans.where(F.col("b_next").isNull()).select(
+        "language", F.col("b").alias("b_last"), F.col("last").alias("final"))
+    marked = flagged.join(calendar, ["language", "b"], "left").join(tail, "language", "left")
+    after_last = F.when(F.col("b") > F.col("b_last"), F.col("final"))
+    return marked.select(*cols, F.coalesce("flag", "carry", after_last, F.lit(False)).alias("admitted"))
 
 
 def gated_posts(posts: DataFrame, pairs: DataFrame,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, may_repeat: bool = False) -> DataFrame:
     """Posts admitted by the gate, with all their columns."""
-    return (mark_admitted(posts, pairs, bucket_seconds).where(F.col("admitted"))
+    return (mark_admitted(posts, pairs, bucket_seconds, may_repeat).where(F.col("admitted"))
             .drop("admitted"))
 
 
 def gated_hashtags(posts: DataFrame, pairs: DataFrame,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, may_repeat: bool = False) -> DataFrame:
     """One row per tag of an admitted post: seq, tag_index, language, tag."""
-    admitted = gated_posts(posts.select("seq", "ts", "language", "tags"), pairs, bucket_seconds)
+    admitted = gated_posts(posts.select("seq", "ts", "language", "tags"), pairs, bucket_seconds, may_repeat)
     return admitted.select("seq", F.posexplode("tags").alias("tag_index", "tag"), "language") \
                    .select("seq", F.col("tag_index").cast("int").alias("tag_index"), "language", "tag")
 
 
 def blocked_posts_per_language(posts: DataFrame, pairs: DataFrame,
-                               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                               bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                               may_repeat: bool = False) -> DataFrame:
     """Admitted and blocked posts per language."""
-    marked = mark_admitted(posts.select("seq", "ts", "language"), pairs, bucket_seconds)
+    marked = mark_admitted(posts.select("seq", "ts", "language"), pairs, bucket_seconds, may_repeat)
     return marked.groupBy("language").agg(
         F.count(F.when(F.col("admitted"), True)).alias("admitted_posts"),
         F.count(F.when(~F.col("admitted"), True)).alias("blocked_posts"))

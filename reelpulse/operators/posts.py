@@ -8,7 +8,7 @@ the parsed columns a job needs (Catalyst prunes the rest), spread evenly by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import messages as msg
@@ -27,13 +27,18 @@ def parse_posts(messages: DataFrame) -> DataFrame:
                     msg.hashtag_texts(F.col("j.entities")).alias("tags")))
 
 
-def extract_posts(messages: DataFrame) -> DataFrame:
+def extract_posts(messages: DataFrame, where: Column | None = None) -> DataFrame:
     """Posts with language, text and hashtags, one per distinct ``seq``.
 
     Deletion and limit notices and ``{}`` are posts with language and text
-    ''; messages that are not JSON objects yield none.
+    ''; messages that are not JSON objects yield none.  ``where`` filters
+    posts before repeats are dropped (copies are identical, so this is
+    exact) and keeps the de-duplicating shuffle small.
     """
-    return parse_posts(messages).dropDuplicates(["seq"])
+    posts = parse_posts(messages)
+    if where is not None:
+        posts = posts.where(where)
+    return posts.dropDuplicates(["seq"])
 
 
 def quarantine_post_messages(messages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ stream has once all input is processed, and serve backfills.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.operators import event_time as et
 from reelpulse.operators import feed_windows as fw
@@ -45,7 +46,7 @@ def redelivered_post_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def english_posts(spark: SparkSession, folder: str, language: str = "en") -> DataFrame:
-    return ps.filter_by_language(_posts(spark, folder), language)
+    return ps.extract_posts(_messages(spark, folder), where=F.col("language") == F.lit(language))
 
 
 def english_posts_by_keyword(spark: SparkSession, folder: str, keyword: str = "ka",
@@ -133,16 +134,22 @@ def language_enabled_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return gate.language_enabled_intervals(_pairs(spark, folder))
 
 
+def _raw_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that may still repeat a seq; the gate drops copies itself."""
+    return ps.parse_posts(_messages(spark, folder))
+
+
 def gated_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.gated_posts(_posts(spark, folder), _pairs(spark, folder))
+    return gate.gated_posts(_raw_posts(spark, folder), _pairs(spark, folder), may_repeat=True)
 
 
 def gated_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.gated_hashtags(_posts(spark, folder), _pairs(spark, folder))
+    return gate.gated_hashtags(_raw_posts(spark, folder), _pairs(spark, folder), may_repeat=True)
 
 
 def blocked_posts_per_language(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.blocked_posts_per_language(_posts(spark, folder), _pairs(spark, folder))
+    return gate.blocked_posts_per_language(_raw_posts(spark, folder), _pairs(spark, folder),
+                                           may_repeat=True)
 
 
 def gated_posts_per_language_window(spark: SparkSession, folder: str) -> DataFrame:
