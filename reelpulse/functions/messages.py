@@ -53,14 +53,13 @@ def text_field(field: Column) -> Column:
     return F.coalesce(field, F.lit(""))
 
 
-def hashtag_texts(entities: Column) -> Column:
-    """``entities.hashtags[*].text`` in order, repeats kept.
+def hashtag_texts(hashtags: Column) -> Column:
+    """``hashtags[*].text`` in order, repeats kept.
 
-    Hashtags whose ``text`` is missing or not a string are skipped; a missing
-    or null ``entities`` or ``hashtags`` gives an empty list.
+    ``hashtags`` is the parsed ``entities.hashtags`` array of VARIANT
+    elements.  Elements whose ``text`` is missing or not a string are
+    skipped; a missing or null array gives an empty list.
     """
-    hashtags = F.try_variant_get(entities, "$.hashtags", "array<variant>")
-
     def text_of(tag: Column) -> Column:
         raw = F.variant_get(tag, "$.text", "variant")
         return F.when(F.schema_of_variant(raw) == "STRING", F.variant_get(tag, "$.text", "string"))

@@ -24,7 +24,7 @@ def parse_posts(messages: DataFrame) -> DataFrame:
             .select("seq", "ts",
                     msg.text_field(F.col("j.lang")).alias("language"),
                     msg.text_field(F.col("j.text")).alias("text"),
-                    msg.hashtag_texts(F.col("j.entities")).alias("tags")))
+                    msg.hashtag_texts(F.col("j.entities.hashtags")).alias("tags")))
 
 
 def extract_posts(messages: DataFrame, where: Column | None = None) -> DataFrame:

@@ -14,11 +14,11 @@ from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
 from reelpulse.operators import posts as ps
 from reelpulse.operators import models, tag_graph
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_table, spread_narrow_scan
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "post_messages")
+    return spread_narrow_scan(read_table(spark, folder, "post_messages"))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
