@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelpulse.config import ensure_checkpoint_dir
 from reelpulse.functions.windows import DEFAULT_WINDOW, window_end
 
 
@@ -108,13 +109,16 @@ def heavy_hitter_tags(posts: DataFrame, support: float = 0.001) -> DataFrame:
     """Tags holding at least ``support`` of all occurrences, with their counts.
 
     Counts are exact: a partial-then-final aggregation holds one counter per
-    tag per task and spills when needed.  The total is a scalar subquery over
-    the same aggregate, so nothing passes through the driver.
+    tag per task and spills when needed.  The counts are materialised once in
+    the shared checkpoint folder; the total and the threshold test both read
+    them, so the feed is parsed once and only a scalar reaches the driver.
     """
+    ensure_checkpoint_dir(posts.sparkSession)
     counts = (posts.select(F.explode("tags").alias("tag"))
-              .groupBy("tag").agg(F.count(F.lit(1)).alias("approx_count")))
-    total = counts.select(F.sum("approx_count")).scalar()
-    return counts.where(F.col("approx_count") >= F.lit(support) * total)
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("approx_count"))
+              .checkpoint())
+    total = counts.select(F.coalesce(F.sum("approx_count"), F.lit(0))).first()[0]
+    return counts.where(F.col("approx_count") >= F.lit(support * total))
 
 
 def distinct_tags_per_window(posts: DataFrame, window: str = DEFAULT_WINDOW,

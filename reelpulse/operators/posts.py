@@ -1,9 +1,9 @@
 """Raw feed messages to posts, plus message-level checks.
 
-Rows repeating a ``seq`` are one message delivered twice.  Jobs parse first
-and then drop repeats on ``seq``, so the de-duplicating shuffle carries only
-the parsed columns a job needs (Catalyst prunes the rest), spread evenly by
-``seq``.
+Rows repeating a ``seq`` are one message delivered twice, identical in every
+column.  Jobs parse first and then drop repeated rows with a hash
+``distinct``, so the de-duplicating shuffle carries only the parsed columns a
+job needs (Catalyst prunes the rest), is combined map-side and never sorts.
 """
 
 from __future__ import annotations
@@ -38,14 +38,14 @@ def extract_posts(messages: DataFrame, where: Column | None = None) -> DataFrame
     posts = parse_posts(messages)
     if where is not None:
         posts = posts.where(where)
-    return posts.dropDuplicates(["seq"])
+    return posts.distinct()
 
 
 def quarantine_post_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object, once per ``seq``, with the reason."""
     return (messages.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def redelivered_post_messages(messages: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def render_posts(posts: DataFrame) -> DataFrame:
 def message_kinds(messages: DataFrame) -> DataFrame:
     """``seq, ts, kind`` once per message."""
     return (messages.select("seq", "ts", msg.message_kind(F.col("value")).alias("kind"))
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def message_kinds_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
