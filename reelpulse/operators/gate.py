@@ -147,3 +147,12 @@ def blocked_posts_per_language(posts: DataFrame, pairs: DataFrame,
     return marked.groupBy("language").agg(
         F.count(F.when(F.col("admitted"), True)).alias("admitted_posts"),
         F.count(F.when(~F.col("admitted"), True)).alias("blocked_posts"))
+
+
+def language_switch_counts(pairs: DataFrame) -> DataFrame:
+    """Per language key: how many control lines left it on and off, first and last setting time."""
+    settings = line_settings(pairs)
+    return settings.groupBy("language").agg(
+        F.count(F.when(F.col("enabled"), True)).alias("switched_on"),
+        F.count(F.when(~F.col("enabled"), True)).alias("switched_off"),
+        F.min("ts").alias("first_set_at"), F.max("ts").alias("last_set_at"))

@@ -8,7 +8,7 @@ Half-star ratings sum exactly in doubles, so the means are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.genres import first_genre
@@ -147,3 +147,25 @@ def genre_rating_median(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     middle = F.ceil(F.col("rating_count") / 2)
     return (ranked.where((F.col("cum") >= middle) & (F.col("cum") - F.col("n") < middle))
             .select("genre", "rating_count", F.col("rating").alias("median_rating")))
+
+
+def release_year(title: Column) -> Column:
+    """The year in a trailing ``(YYYY)`` of a title (trailing spaces allowed), else null."""
+    year = F.regexp_extract(title, r"\((\d{4})\)\s*$", 1)
+    return F.when(year != "", year.cast("int"))
+
+
+def average_rating_by_release_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean rating per release year read from catalogue titles.
+
+    Every titled catalogue row with a year pairs with all ratings of its id
+    (a movie listed twice counts twice, as in the genre means); ratings are
+    reduced per movie before the join.
+    """
+    rows = (titled_rows(movies).select("movie_id", release_year(F.col("title")).alias("release_year"))
+            .where(F.col("release_year").isNotNull()))
+    return (rows.join(movie_stats(ratings), "movie_id")
+            .groupBy("release_year")
+            .agg(F.count_distinct("movie_id").alias("movie_count"),
+                 F.sum("rating_count").alias("rating_count"),
+                 (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating")))

@@ -139,6 +139,10 @@ def _raw_posts(spark: SparkSession, folder: str) -> DataFrame:
     return ps.parse_posts(_messages(spark, folder))
 
 
+def language_switch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return gate.language_switch_counts(_pairs(spark, folder))
+
+
 def gated_posts(spark: SparkSession, folder: str) -> DataFrame:
     return gate.gated_posts(_raw_posts(spark, folder), _pairs(spark, folder), may_repeat=True)
 

@@ -137,3 +137,7 @@ def approx_genre_rating_median(spark: SparkSession, folder: str) -> DataFrame:
 def rating_prediction_factorization(spark: SparkSession, folder: str) -> DataFrame:
     from reelpulse.operators.models import rating_predictions
     return rating_predictions(read_table(spark, folder, "ratings"))
+
+
+def average_rating_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.average_rating_by_release_year(_movies(spark, folder), _ratings(spark, folder))
