@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.config import new_work_folder
-from reelpulse.functions.render import movie_line
+from reelpulse.functions.render import movie_line, tuple_line
 from reelpulse.operators import catalogue as cat
 from reelpulse.operators import ratings as rt
 from reelpulse.schemas import MOVIES
@@ -50,18 +50,39 @@ def filter_movies_job(spark: SparkSession, catalogue_path: str, output_path: str
     return kept
 
 
+def _write_tuple_lines(df: DataFrame, output_path: str) -> None:
+    """Write rows as ``(a,b)`` lines, in row order, to a new folder."""
+    df.select(tuple_line(*[F.col(c) for c in df.columns]).alias("value")) \
+      .coalesce(1).write.mode("errorifexists").text(output_path)
+
+
 def average_rating_job(spark: SparkSession, catalogue_path: str, ratings_path: str,
-                       fmt: str = "csv") -> DataFrame:
-    """Mean rating per first-listed genre, lowest first."""
-    return rt.average_rating_by_genre(load_catalogue(spark, catalogue_path, fmt),
-                                      load_ratings(spark, ratings_path, fmt))
+                       fmt: str = "csv", output_path: str | None = None) -> DataFrame:
+    """Mean rating per first-listed genre, lowest first.
+
+    With ``output_path`` the sorted result is also written as ``(genre,mean)``
+    lines; it has one row per genre, so one file holds it.
+    """
+    result = rt.average_rating_by_genre(load_catalogue(spark, catalogue_path, fmt),
+                                        load_ratings(spark, ratings_path, fmt))
+    if output_path is not None:
+        _write_tuple_lines(result, output_path)
+    return result
 
 
 def top_rated_job(spark: SparkSession, catalogue_path: str, ratings_path: str,
-                  k: int = 10, more_than: int = 50, fmt: str = "csv") -> DataFrame:
-    """The k best-rated movies with more than ``more_than`` ratings, titled."""
-    return rt.top_rated(load_catalogue(spark, catalogue_path, fmt),
-                        load_ratings(spark, ratings_path, fmt), k=k, more_than=more_than)
+                  k: int = 10, more_than: int = 50, fmt: str = "csv",
+                  output_path: str | None = None) -> DataFrame:
+    """The k best-rated movies with more than ``more_than`` ratings, titled.
+
+    With ``output_path`` the result (at most k rows per catalogue listing) is
+    also written as ``(movie_id,title,mean)`` lines.
+    """
+    result = rt.top_rated(load_catalogue(spark, catalogue_path, fmt),
+                          load_ratings(spark, ratings_path, fmt), k=k, more_than=more_than)
+    if output_path is not None:
+        _write_tuple_lines(result, output_path)
+    return result
 
 
 # Reports over a folder of stored tables.

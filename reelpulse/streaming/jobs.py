@@ -197,3 +197,11 @@ def stream_gated_hashtags(spark: SparkSession, posts_source: str, controls_sourc
     tags = admitted.select("seq", F.posexplode("tags").alias("tag_index", "tag"), "language") \
                    .select("seq", F.col("tag_index").cast("int").alias("tag_index"), "language", "tag")
     return _run(_sink(tags, output_path, f"{checkpoint}/gate"), output_path, spark)
+
+
+def print_to_console(df: DataFrame, checkpoint: str | None = None):
+    """Start printing a streaming result to the console (append mode); returns the query."""
+    writer = df.writeStream.format("console").outputMode("append").option("truncate", False)
+    if checkpoint is not None:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -82,6 +82,7 @@ def control_lines(spark, rows):
 
 
 def test_control_lines_parse_and_reject(spark):
+    # Made-up control lines, several malformed on purpose.
     lines = control_lines(spark, [(1, "en=TRUE,de=yes"), (2, "EN=true,EN=false,"), (3, " en=true"),
                                   (4, "en"), (5, "en="), (6, ""), (7, "en=true,,de=true"), (8, "="),
                                   (9, "=true"), (10, "en==true=x")])
@@ -94,6 +95,7 @@ def test_control_lines_parse_and_reject(spark):
 
 
 def test_gate_applies_controls_in_arrival_order(spark):
+    # Made-up control lines with odd flags and keys.
     posts = ps.extract_posts(messages(spark, FEED))
     lines = control_lines(spark, [(1, "en=TRUE,de=yes"), (10, "EN=true,EN=false"), (20, "de=true, en=false")])
     pairs = gate.parse_control_lines(lines)

@@ -26,6 +26,7 @@ def test_report_matches_reference_sql(spark, name, scale):
     assert_same_rows(df, reference_sql(name), folder, ordered=name in ORDERED)
 
 
+# Made-up catalogue rows; several are malformed on purpose.
 MOVIE_ROWS = [
     (1, "Plain (1995)", "Comedy|Drama"),
     (2, "Comma, The (1996)", "Drama|Drama"),
@@ -44,6 +45,7 @@ def movies_df(spark):
 
 
 def ratings_df(spark):
+    # Made-up rating runs: 51 and 50 rows either side of the support cut, one uncatalogued movie.
     rows = ([(1, 4.0)] * 51 + [(2, 5.0)] * 50 + [(7, 2.0)] * 100 + [(99, 4.5)] * 60)
     return spark.createDataFrame([(str(i), m, r, "0") for i, (m, r) in enumerate(rows)],
                                  "user_id string, movie_id bigint, rating double, rated_at string")
@@ -124,3 +126,13 @@ def test_median_is_value_at_half_rank(spark):
 def test_orphans_ignore_catalogued_ids(spark):
     got = rt.orphan_ratings(movies_df(spark), ratings_df(spark)).select("movie_id").collect()
     assert [r.movie_id for r in got] == [99]
+
+
+def test_average_rating_job_writes_tuple_lines(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    out = str(tmp_path / "lines")
+    result = plans.average_rating_job(spark, f"{folder}/movies.parquet", f"{folder}/ratings.parquet",
+                                      fmt="parquet", output_path=out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    want = [f"({r.genre},{r.avg_rating})" for r in result.collect()]
+    assert lines == want and lines
