@@ -82,47 +82,58 @@ def stream_english_posts(spark: SparkSession, source: str, output_path: str, che
     return spark.read.parquet(output_path)
 
 
+def language_window_counts(messages: DataFrame) -> DataFrame:
+    """Posts per language and window, from watermarked, de-duplicated messages."""
+    posts = ps.parse_posts(messages)
+    return (posts.groupBy(F.window("ts", WINDOW), "language").count()
+            .select("language", F.col("window.end").alias("window_end"), F.col("count").alias("post_count")))
+
+
+def top_tag_per_window(messages: DataFrame) -> DataFrame:
+    """Top tag per window: a keyed window count chained into a per-window arg-max.
+
+    Tags are expanded with ``explode_outer`` so that posts without tags still
+    move event time (a plain ``explode`` would let Catalyst drop them below
+    the watermark); their null rows are dropped after expansion.
+    """
+    occ = (ps.parse_posts(messages).select("ts", F.explode_outer("tags").alias("tag"))
+           .where(F.col("tag").isNotNull()))
+    counts = occ.groupBy(F.window("ts", WINDOW), "tag").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("tag").alias("tag")))
+    return (counts.groupBy(F.window(F.window_time("window"), WINDOW).alias("w")).agg(best.alias("b"))
+            .select(F.col("w.end").alias("window_end"), F.col("b.tag").alias("tag"),
+                    (-F.col("b.neg")).alias("tag_count")))
+
+
+def message_kind_counts(messages: DataFrame) -> DataFrame:
+    """Messages per kind and window."""
+    kinds = messages.select("ts", msg.message_kind(F.col("value")).alias("kind"))
+    return (kinds.groupBy(F.window("ts", WINDOW), "kind").count()
+            .select(F.col("window.end").alias("window_end"), "kind", F.col("count").alias("message_count")))
+
+
 def stream_posts_per_language_window(spark: SparkSession, source: str, output_path: str,
                                      checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY,
                                      close_at_end: bool = True) -> DataFrame:
     """Posts per language and window, each window appended once when it closes."""
-    def build(messages: DataFrame) -> DataFrame:
-        posts = ps.parse_posts(messages)
-        return (posts.groupBy(F.window("ts", WINDOW), "language").count()
-                .select("language", F.col("window.end").alias("window_end"),
-                        F.col("count").alias("post_count")))
-    return _windowed(spark, source, output_path, checkpoint, build, max_files, delay, close_at_end)
+    return _windowed(spark, source, output_path, checkpoint, language_window_counts,
+                     max_files, delay, close_at_end)
 
 
 def stream_top_hashtag_per_window(spark: SparkSession, source: str, output_path: str,
                                   checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY,
                                   close_at_end: bool = True) -> DataFrame:
-    """Top tag per window: a keyed window count chained into a per-window arg-max.
-
-    Tags are expanded with ``explode_outer`` so that posts without tags still
-    move event time; their null rows are dropped after expansion.
-    """
-    def build(messages: DataFrame) -> DataFrame:
-        occ = (ps.parse_posts(messages).select("ts", F.explode_outer("tags").alias("tag"))
-               .where(F.col("tag").isNotNull()))
-        counts = occ.groupBy(F.window("ts", WINDOW), "tag").agg(F.count(F.lit(1)).alias("n"))
-        best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("tag").alias("tag")))
-        return (counts.groupBy(F.window(F.window_time("window"), WINDOW).alias("w")).agg(best.alias("b"))
-                .select(F.col("w.end").alias("window_end"), F.col("b.tag").alias("tag"),
-                        (-F.col("b.neg")).alias("tag_count")))
-    return _windowed(spark, source, output_path, checkpoint, build, max_files, delay, close_at_end)
+    """The most frequent tag of each window, appended once per closed window."""
+    return _windowed(spark, source, output_path, checkpoint, top_tag_per_window,
+                     max_files, delay, close_at_end)
 
 
 def stream_message_kinds_per_window(spark: SparkSession, source: str, output_path: str,
                                     checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY,
                                     close_at_end: bool = True) -> DataFrame:
     """Messages per kind and window, appended once per closed window."""
-    def build(messages: DataFrame) -> DataFrame:
-        kinds = messages.select("ts", msg.message_kind(F.col("value")).alias("kind"))
-        return (kinds.groupBy(F.window("ts", WINDOW), "kind").count()
-                .select(F.col("window.end").alias("window_end"), "kind",
-                        F.col("count").alias("message_count")))
-    return _windowed(spark, source, output_path, checkpoint, build, max_files, delay, close_at_end)
+    return _windowed(spark, source, output_path, checkpoint, message_kind_counts,
+                     max_files, delay, close_at_end)
 
 
 def ingest_post_messages(spark: SparkSession, source: str, posts_path: str, quarantine_path: str,

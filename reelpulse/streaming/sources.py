@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from reelpulse.schemas import MESSAGES
 
 # A marker row has no seq and a time after any real row; it advances the
-# watermark so that every window closes once a replay has ended.
+# watermark so that every window closes once a replay has ended.  Its value is
+# an empty JSON object, so filters on the message text that Catalyst places
+# below the watermark let it through; `is_real` removes it above.
 END_OF_INPUT_TS = dt.datetime(9999, 12, 31, 0, 0, 0)
+END_OF_INPUT_VALUE = "{}"
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -29,7 +32,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_end_marker(spark: SparkSession, marker_path: str) -> None:
     """Append one end-of-input marker row to a job-owned marker folder."""
-    row = spark.createDataFrame([(None, END_OF_INPUT_TS, None)], MESSAGES)
+    row = spark.createDataFrame([(None, END_OF_INPUT_TS, END_OF_INPUT_VALUE)], MESSAGES)
     row.coalesce(1).write.mode("append").parquet(marker_path)
 
 
