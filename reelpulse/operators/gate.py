@@ -25,6 +25,19 @@ from reelpulse.functions import controls as ctl
 DEFAULT_BUCKET_SECONDS = 60
 
 
+def bucket_seconds_for(rows: int, span_seconds: float, rows_per_bucket: int = 1_000_000,
+                       shortest: int = 1, longest: int = 3600) -> int:
+    """A bucket width that puts about ``rows_per_bucket`` rows in a bucket on average.
+
+    Even a language holding a third of all rows then sorts at most that many
+    rows in one task, while small inputs get few, large buckets.
+    """
+    if rows <= 0 or span_seconds <= 0:
+        return longest
+    width = int(span_seconds * rows_per_bucket / rows)
+    return max(shortest, min(longest, width))
+
+
 def _bucket(ts_col, seconds: int):
     return F.floor(F.unix_micros(ts_col) / F.lit(seconds * 1_000_000)).cast("bigint")
 

@@ -33,6 +33,15 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return gate.parse_control_lines(_lines(spark, folder))
 
 
+def _bucket_seconds(spark: SparkSession, folder: str, table: str = "post_messages") -> int:
+    """Time-bucket width sized to a feed: one pass over its arrival-time column."""
+    stats = read_table(spark, folder, table).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if stats.n == 0:
+        return gate.DEFAULT_BUCKET_SECONDS
+    return gate.bucket_seconds_for(stats.n, (stats.hi - stats.lo).total_seconds())
+
+
 def extract_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _posts(spark, folder)
 
@@ -113,7 +122,7 @@ def approx_distinct_tags_per_window(spark: SparkSession, folder: str) -> DataFra
 def posts_per_language_event_time(spark: SparkSession, folder: str,
                                   lateness: str = "10 minutes") -> DataFrame:
     return et.posts_per_language_event_time(et.posts_with_creation_time(_messages(spark, folder)),
-                                            lateness)
+                                            lateness, bucket_seconds=_bucket_seconds(spark, folder))
 
 
 # Language gate.
@@ -131,7 +140,8 @@ def language_gate_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_enabled_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.language_enabled_intervals(_pairs(spark, folder))
+    return gate.language_enabled_intervals(_pairs(spark, folder),
+                                           _bucket_seconds(spark, folder, "control_lines"))
 
 
 def _raw_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,16 +154,18 @@ def language_switch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.gated_posts(_raw_posts(spark, folder), _pairs(spark, folder), may_repeat=True)
+    return gate.gated_posts(_raw_posts(spark, folder), _pairs(spark, folder),
+                            _bucket_seconds(spark, folder), may_repeat=True)
 
 
 def gated_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.gated_hashtags(_raw_posts(spark, folder), _pairs(spark, folder), may_repeat=True)
+    return gate.gated_hashtags(_raw_posts(spark, folder), _pairs(spark, folder),
+                               _bucket_seconds(spark, folder), may_repeat=True)
 
 
 def blocked_posts_per_language(spark: SparkSession, folder: str) -> DataFrame:
     return gate.blocked_posts_per_language(_raw_posts(spark, folder), _pairs(spark, folder),
-                                           may_repeat=True)
+                                           _bucket_seconds(spark, folder), may_repeat=True)
 
 
 def gated_posts_per_language_window(spark: SparkSession, folder: str) -> DataFrame:
