@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelpulse.config import ensure_checkpoint_dir
 from reelpulse.functions import messages as msg
 from reelpulse.functions.windows import DEFAULT_WINDOW, window_end
 
@@ -37,10 +38,14 @@ def mark_late(posts: DataFrame, lateness: str = "10 minutes",
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Adds ``late``: created more than ``lateness`` before the running maximum.
 
-    Each message is kept once, even when delivered twice.
+    Each message is kept once, even when delivered twice.  The posts are read
+    twice (bucket maxima, then rows), so their few needed columns are
+    materialised once in the shared checkpoint folder rather than parsed
+    from the raw feed twice.
     """
+    ensure_checkpoint_dir(posts.sparkSession)
     b = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-    p = posts.withColumn("b", b)
+    p = posts.select("seq", "ts", "language", "created", b.alias("b")).checkpoint()
     before_bucket = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (p.groupBy("b").agg(F.max("created").alias("bucket_max"))
              .select("b", F.max("bucket_max").over(before_bucket).alias("carry")))
