@@ -27,8 +27,12 @@ def read_movies_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     (``multi_line`` keeps the latter intact; turn it off to split very large
     files across tasks when no field holds a line break).
     """
+    # A quoted empty field ("") is an empty string and an unquoted empty field a
+    # null; the null token is set to a character that never occurs so that the
+    # two stay apart.
     raw = (spark.read.schema(schemas.MOVIES)
            .option("header", True).option("quote", '"').option("escape", '"')
+           .option("nullValue", "\u0000").option("emptyValue", "")
            .option("mode", "PERMISSIVE").option("multiLine", multi_line)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))

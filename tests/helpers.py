@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -21,6 +22,12 @@ def data_folder(scale: str) -> str:
 
 
 def _norm(v):
+    if isinstance(v, str) and v.startswith("{") and v.endswith("}"):
+        # Object-valued JSON text compares as JSON, not as characters.
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False)
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
