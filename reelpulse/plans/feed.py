@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.config import new_work_folder
 from reelpulse.operators import event_time as et
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
@@ -42,8 +43,54 @@ def _bucket_seconds(spark: SparkSession, folder: str, table: str = "post_message
     return gate.bucket_seconds_for(stats.n, (stats.hi - stats.lo).total_seconds())
 
 
+def write_with_quarantine(spark: SparkSession, result: DataFrame, quarantines: dict[str, DataFrame],
+                          output_folder: str) -> DataFrame:
+    """Write a job's result and its quarantine tables; return the written result.
+
+    Outputs go to ``<output_folder>/result`` and ``<output_folder>/<name>``,
+    which must not exist yet.
+    """
+    result.write.mode("errorifexists").parquet(f"{output_folder}/result")
+    for name, rows in quarantines.items():
+        rows.write.mode("errorifexists").parquet(f"{output_folder}/{name}")
+    return spark.read.parquet(f"{output_folder}/result")
+
+
+def extract_posts_job(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
+    """Posts table plus the quarantined messages, written to ``output_folder``."""
+    messages = _messages(spark, folder)
+    return write_with_quarantine(spark, ps.extract_posts(messages),
+                                 {"quarantine": ps.quarantine_post_messages(messages)}, output_folder)
+
+
+def english_posts_job(spark: SparkSession, folder: str, output_folder: str, language: str = "en") -> DataFrame:
+    """Posts of one language plus the quarantined messages, written to ``output_folder``."""
+    messages = _messages(spark, folder)
+    kept = ps.extract_posts(messages, where=F.col("language") == F.lit(language))
+    return write_with_quarantine(spark, kept, {"quarantine": ps.quarantine_post_messages(messages)},
+                                 output_folder)
+
+
+def parse_control_lines_job(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
+    """Control pairs plus the quarantined lines, written to ``output_folder``."""
+    lines = _lines(spark, folder)
+    return write_with_quarantine(spark, gate.parse_control_lines(lines),
+                                 {"quarantine": gate.quarantine_control_lines(lines)}, output_folder)
+
+
+def gated_hashtags_job(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
+    """Gated hashtags plus quarantined messages and control lines, written to ``output_folder``."""
+    messages, lines = _messages(spark, folder), _lines(spark, folder)
+    tags = gate.gated_hashtags(ps.parse_posts(messages), gate.parse_control_lines(lines),
+                               _bucket_seconds(spark, folder), may_repeat=True)
+    return write_with_quarantine(spark, tags, {
+        "quarantine_messages": ps.quarantine_post_messages(messages),
+        "quarantine_lines": gate.quarantine_control_lines(lines)}, output_folder)
+
+
 def extract_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return _posts(spark, folder)
+    """Posts of the stored feed; the run also writes its quarantine to a fresh work folder."""
+    return extract_posts_job(spark, folder, new_work_folder(spark, "extract-posts"))
 
 
 def quarantine_post_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,12 +102,17 @@ def redelivered_post_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def english_posts(spark: SparkSession, folder: str, language: str = "en") -> DataFrame:
+    """Posts of one language; the run also writes its quarantine to a fresh work folder."""
+    return english_posts_job(spark, folder, new_work_folder(spark, "english-posts"), language)
+
+
+def _english_posts(spark: SparkSession, folder: str, language: str = "en") -> DataFrame:
     return ps.extract_posts(_messages(spark, folder), where=F.col("language") == F.lit(language))
 
 
 def english_posts_by_keyword(spark: SparkSession, folder: str, keyword: str = "ka",
                              language: str = "en") -> DataFrame:
-    return ps.filter_by_keyword(english_posts(spark, folder, language), keyword)
+    return ps.filter_by_keyword(_english_posts(spark, folder, language), keyword)
 
 
 def message_kinds_per_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +148,7 @@ def top_hashtag_per_language_window(spark: SparkSession, folder: str) -> DataFra
 
 
 def english_top_hashtag_per_window(spark: SparkSession, folder: str, language: str = "en") -> DataFrame:
-    return fw.top_hashtag_per_window(english_posts(spark, folder, language))
+    return fw.top_hashtag_per_window(_english_posts(spark, folder, language))
 
 
 def hashtag_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +180,8 @@ def posts_per_language_event_time(spark: SparkSession, folder: str,
 # Language gate.
 
 def parse_control_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _pairs(spark, folder)
+    """Control pairs; the run also writes its quarantine to a fresh work folder."""
+    return parse_control_lines_job(spark, folder, new_work_folder(spark, "control-pairs"))
 
 
 def quarantine_control_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +212,8 @@ def gated_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.gated_hashtags(_raw_posts(spark, folder), _pairs(spark, folder),
-                               _bucket_seconds(spark, folder), may_repeat=True)
+    """Gated hashtags; the run also writes both quarantines to a fresh work folder."""
+    return gated_hashtags_job(spark, folder, new_work_folder(spark, "gated-hashtags"))
 
 
 def blocked_posts_per_language(spark: SparkSession, folder: str) -> DataFrame:

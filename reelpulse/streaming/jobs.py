@@ -75,10 +75,7 @@ def stream_english_posts(spark: SparkSession, source: str, output_path: str, che
     posts = ps.filter_by_language(ps.parse_posts(messages), language)
     _run(_sink(posts, output_path, f"{checkpoint}/posts"))
     if quarantine_path is not None:
-        bad = _messages(spark, source, checkpoint + "-q", max_files, delay, with_marker=False)
-        bad = (bad.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))
-               .where(F.col("reason").isNotNull()))
-        _run(_sink(bad, quarantine_path, f"{checkpoint}/quarantine"))
+        _quarantine_messages(spark, source, quarantine_path, f"{checkpoint}/quarantine", max_files, delay)
     return spark.read.parquet(output_path)
 
 
@@ -142,12 +139,9 @@ def ingest_post_messages(spark: SparkSession, source: str, posts_path: str, quar
 
     Seqs already written are skipped through checkpointed de-duplication state.
     """
-    good = ps.parse_posts(_messages(spark, source, checkpoint + "/posts-in", max_files, delay, False))
+    good = ps.parse_posts(_messages(spark, source, checkpoint, max_files, delay, False))
     _run(_sink(good, posts_path, f"{checkpoint}/posts"))
-    bad = _messages(spark, source, checkpoint + "/quarantine-in", max_files, delay, False)
-    bad = (bad.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))
-           .where(F.col("reason").isNotNull()))
-    _run(_sink(bad, quarantine_path, f"{checkpoint}/quarantine"))
+    _quarantine_messages(spark, source, quarantine_path, f"{checkpoint}/quarantine", max_files, delay)
     return spark.read.parquet(posts_path)
 
 
@@ -156,8 +150,7 @@ def ingest_control_lines(spark: SparkSession, source: str, pairs_path: str, quar
     """Parse arriving control lines into a pairs table and a quarantine table."""
     lines = read_message_stream(spark, source, max_files)
     _run(_sink(gate.parse_control_lines(lines), pairs_path, f"{checkpoint}/pairs"))
-    lines = read_message_stream(spark, source, max_files)
-    _run(_sink(gate.quarantine_control_lines(lines), quarantine_path, f"{checkpoint}/quarantine"))
+    _quarantine_lines(spark, source, quarantine_path, f"{checkpoint}/quarantine", max_files)
     return spark.read.parquet(pairs_path)
 
 
@@ -188,20 +181,40 @@ def stream_language_gate_state(spark: SparkSession, source: str, table_path: str
     lines = read_message_stream(spark, source, max_files)
     _run(lines.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/upsert"))
     if quarantine_path is not None:
-        lines = read_message_stream(spark, source, max_files)
-        _run(_sink(gate.quarantine_control_lines(lines), quarantine_path, f"{checkpoint}/quarantine"))
+        _quarantine_lines(spark, source, quarantine_path, f"{checkpoint}/quarantine", max_files)
     return table.read()
 
 
+def _quarantine_messages(spark: SparkSession, source: str, path: str, checkpoint: str,
+                         max_files: int, delay: str) -> None:
+    bad = _messages(spark, source, checkpoint, max_files, delay, with_marker=False)
+    bad = (bad.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))
+           .where(F.col("reason").isNotNull()))
+    _run(_sink(bad, path, checkpoint))
+
+
+def _quarantine_lines(spark: SparkSession, source: str, path: str, checkpoint: str, max_files: int) -> None:
+    lines = read_message_stream(spark, source, max_files)
+    _run(_sink(gate.quarantine_control_lines(lines), path, checkpoint))
+
+
 def stream_gated_hashtags(spark: SparkSession, posts_source: str, controls_source: str,
                           output_path: str, checkpoint: str, max_files: int = 1,
-                          delay: str = DEFAULT_DELAY, salts: int = 8) -> DataFrame:
+                          delay: str = DEFAULT_DELAY, salts: int = 8,
+                          messages_quarantine_path: str | None = None,
+                          lines_quarantine_path: str | None = None) -> DataFrame:
     """Tags of posts admitted by the language gate, from two streams.
 
     The flag of every language lives in checkpointed group state and never
     expires.  Both sources should deliver time-aligned files so that each
-    micro-batch holds both inputs for the same stretch of time.
+    micro-batch holds both inputs for the same stretch of time.  Malformed
+    messages and control lines go to their quarantine sinks when given.
     """
+    if messages_quarantine_path is not None:
+        _quarantine_messages(spark, posts_source, messages_quarantine_path,
+                             f"{checkpoint}/quarantine-messages", max_files, delay)
+    if lines_quarantine_path is not None:
+        _quarantine_lines(spark, controls_source, lines_quarantine_path, f"{checkpoint}/quarantine-lines", max_files)
     posts = ps.parse_posts(_messages(spark, posts_source, checkpoint + "/posts-in", max_files, delay, False))
     pairs = gate.parse_control_lines(read_message_stream(spark, controls_source, max_files))
     admitted = gate_stream(posts, pairs, salts)

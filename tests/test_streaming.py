@@ -60,7 +60,10 @@ def test_stream_gate_equals_table_gate(spark, tmp_path):
     posts_src, ctl_src = str(tmp_path / "posts"), str(tmp_path / "controls")
     _write_files(spark, posts_src, FEED_FILES)
     _write_files(spark, ctl_src, CONTROL_FILES)
-    out = jobs.stream_gated_hashtags(spark, posts_src, ctl_src, str(tmp_path / "out"), str(tmp_path / "ck"), salts=3)
+    out = jobs.stream_gated_hashtags(spark, posts_src, ctl_src, str(tmp_path / "out"), str(tmp_path / "ck"), salts=3,
+                                     messages_quarantine_path=str(tmp_path / "qm"),
+                                     lines_quarantine_path=str(tmp_path / "ql"))
+    assert [r.seq for r in spark.read.parquet(str(tmp_path / "qm")).collect()] == [4]
     want = gate.gated_hashtags(ps.extract_posts(_table(spark, FEED_FILES)),
                                gate.parse_control_lines(_table(spark, CONTROL_FILES)))
     assert _same(out, want)
