@@ -81,3 +81,20 @@ def message_kinds_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW)
     return (message_kinds(messages)
             .groupBy(window_end(F.col("ts"), window).alias("window_end"), "kind")
             .agg(F.count(F.lit(1)).alias("message_count")))
+
+
+def repost_share_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Per window: post messages, how many repost another post, and their share.
+
+    A post message is a JSON object with a top-level ``text``, ``lang`` or
+    ``entities`` field (and no ``delete`` or ``limit`` notice); it is a repost
+    when it also carries a top-level ``retweeted_status`` object.
+    """
+    keys = msg.object_keys(F.col("value"))
+    kinds = (messages.select("seq", "ts", msg.message_kind(F.col("value")).alias("kind"),
+                             F.coalesce(F.array_contains(keys, "retweeted_status"), F.lit(False)).alias("repost"))
+             .where(F.col("kind") == "post")
+             .distinct())
+    return (kinds.groupBy(window_end(F.col("ts"), window).alias("window_end"))
+            .agg(F.count(F.lit(1)).alias("posts"), F.count(F.when(F.col("repost"), True)).alias("reposts"))
+            .withColumn("share", F.col("reposts") / F.col("posts")))

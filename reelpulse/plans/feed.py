@@ -119,6 +119,10 @@ def message_kinds_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return ps.message_kinds_per_window(_messages(spark, folder))
 
 
+def repost_share_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return ps.repost_share_per_window(_messages(spark, folder))
+
+
 def posts_per_language_window(spark: SparkSession, folder: str) -> DataFrame:
     return fw.posts_per_language_window(_posts(spark, folder))
 
