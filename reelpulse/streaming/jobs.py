@@ -58,6 +58,13 @@ def _messages(spark: SparkSession, source: str, checkpoint: str, max_files: int,
 
 def _windowed(spark: SparkSession, source: str, output_path: str, checkpoint: str, build,
               max_files: int, delay: str, close_at_end: bool) -> DataFrame:
+    """Run a windowed aggregation over the available input.
+
+    With ``close_at_end`` the job then appends an end-of-input marker to its
+    own marker folder and runs once more from the same checkpoint, which
+    moves the watermark past every open window so each is emitted; only use
+    it when the input has really ended.
+    """
     messages = _messages(spark, source, checkpoint, max_files, delay, with_marker=True)
     result = _run(_sink(build(messages), output_path, f"{checkpoint}/query"), output_path, spark)
     if close_at_end:
