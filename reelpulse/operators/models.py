@@ -1,8 +1,10 @@
 """Learned models: rating factorisation and a post-language identifier.
 
-Both hold out a fixed share of rows, chosen by hashing the row itself so the
-split is the same on every run and every recomputation, train on the rest
-with Spark ML and return predictions for every held-out row.
+Both predict every usable row by cross-fitting: rows are dealt into folds by
+a hash of the row itself (the same on every run and recomputation), and each
+fold is predicted by a model trained on all other folds.  Every row is thus
+predicted once, by a model that never saw it, and the predictions measure
+accuracy on unseen data.
 """
 
 from __future__ import annotations
@@ -15,40 +17,47 @@ from pyspark.sql import functions as F
 
 from reelpulse.config import ensure_checkpoint_dir
 
-HOLD_OUT_PERCENT = 10
+DEFAULT_FOLDS = 3
 
 
-def held_out(*cols: Column) -> Column:
-    """True for about HOLD_OUT_PERCENT percent of rows, by a hash of ``cols``."""
-    return F.pmod(F.xxhash64(*cols), F.lit(100)) < HOLD_OUT_PERCENT
+def fold_of(folds: int, *cols: Column) -> Column:
+    """The fold (0 .. folds-1) a row belongs to, by a hash of ``cols``."""
+    return F.pmod(F.xxhash64(*cols), F.lit(folds)).cast("int")
 
 
 def rating_predictions(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
-                       reg: float = 0.1) -> DataFrame:
-    """Predicted ratings for held-out (user, movie) rating rows.
+                       reg: float = 0.1, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """A prediction for every rating row whose rater is identified.
 
-    Raters are identified by decimal-digit ``user_id`` values; rows whose rater
-    cannot be identified are neither trained on nor predicted.  A held-out
-    pair whose user or movie never appears in training is predicted by the
-    movie's training mean, else the overall training mean, so no held-out
+    Raters are identified by decimal-digit ``user_id`` values; other rows are
+    neither trained on nor predicted.  Each fold is predicted by an ALS model
+    fitted on the other folds; a pair whose user or movie that model never saw
+    gets the movie's mean over those folds, else their overall mean, so no
     row is dropped.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     rows = (ratings.where(F.col("user_id").rlike("^[0-9]{1,9}$"))
             .select("user_id", F.col("user_id").cast("int").alias("user"),
                     "movie_id", F.col("movie_id").cast("int").alias("item"), "rating", "rated_at")
-            .withColumn("test", held_out("user_id", "movie_id", "rating", "rated_at")))
-    train = rows.where(~F.col("test"))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",
-              ratingCol="rating", coldStartStrategy="nan", checkpointInterval=5, seed=7)
-    model = als.fit(train)
-    overall = train.select(F.avg("rating")).scalar()
-    movie_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    scored = model.transform(rows.where(F.col("test"))).join(movie_mean, "movie_id", "left")
-    fallback = F.coalesce(F.col("movie_mean"), overall)
-    prediction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), fallback) \
-                  .otherwise(F.col("prediction"))
-    return scored.select("user_id", "movie_id", "rating", prediction.cast("double").alias("prediction"))
+            .withColumn("fold", fold_of(folds, "user_id", "movie_id", "rating", "rated_at")))
+    parts = []
+    for fold in range(folds):
+        train = rows.where(F.col("fold") != fold)
+        als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",
+                  ratingCol="rating", coldStartStrategy="nan", checkpointInterval=5, seed=7)
+        model = als.fit(train)
+        overall = train.select(F.avg("rating")).scalar()
+        movie_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+        scored = model.transform(rows.where(F.col("fold") == fold)).join(movie_mean, "movie_id", "left")
+        fallback = F.coalesce(F.col("movie_mean"), overall)
+        prediction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), fallback) \
+                      .otherwise(F.col("prediction"))
+        parts.append(scored.select("user_id", "movie_id", "rating",
+                                   prediction.cast("double").alias("prediction")))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def language_label(language: Column) -> Column:
@@ -63,22 +72,35 @@ def char_trigrams(text: Column) -> Column:
                        lambda i: F.substring(padded, i, 3))
 
 
-def language_predictions(posts: DataFrame, num_features: int = 1 << 18) -> DataFrame:
-    """Predicted language for held-out posts that have a language and some text.
+def language_predictions(posts: DataFrame, num_features: int = 1 << 15,
+                         folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """A predicted language for every post that has a language and some text.
 
     Features are hashed character trigrams; the model is multinomial naive
-    Bayes, trained in one aggregation pass.  Posts marked ``und`` (unknown)
-    are left out of both training and evaluation.
+    Bayes, trained in one aggregation pass per fold.  Posts marked ``und``
+    (unknown) are left out of training and prediction.  The featurised posts
+    are materialised once in the shared checkpoint folder, since every fold
+    reads them twice.
     """
+    ensure_checkpoint_dir(posts.sparkSession)
     labelled = (posts.select("seq", "language", "text", language_label(F.col("language")).alias("label_text"))
                 .where((F.col("label_text") != "") & (F.col("label_text") != "und") & (F.length("text") > 0))
                 .withColumn("grams", char_trigrams(F.col("text")))
-                .withColumn("test", held_out("seq")))
-    train = labelled.where(~F.col("test"))
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep").fit(train)
+                .withColumn("fold", fold_of(folds, "seq")))
+    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep").fit(labelled)
     tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features)
-    model = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(tf.transform(indexer.transform(train)))
-    scored = model.transform(tf.transform(labelled.where(F.col("test"))))
     labels = F.array(*[F.lit(x) for x in indexer.labels])
-    predicted = F.element_at(labels, F.col("prediction").cast("int") + 1)
-    return scored.select("seq", "language", F.col("label_text").alias("label"), predicted.alias("predicted"))
+    featurised = (tf.transform(indexer.transform(labelled))
+                  .select("seq", "language", "label_text", "label", "features", "fold").checkpoint())
+    parts = []
+    for fold in range(folds):
+        model = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(
+            featurised.where(F.col("fold") != fold))
+        scored = model.transform(featurised.where(F.col("fold") == fold))
+        predicted = F.element_at(labels, F.col("prediction").cast("int") + 1)
+        parts.append(scored.select("seq", "language", F.col("label_text").alias("label"),
+                                   predicted.alias("predicted")))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -24,7 +24,7 @@ def test_factorisation_beats_the_mean(spark):
     mean = df.select(F.avg("rating")).first()[0]
     got = pred.select(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)),
                       F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)), F.count(F.lit(1))).first()
-    assert got[2] > 0 and pred.where(F.isnan("prediction")).count() == 0
+    assert got[2] == len(rows) - 2 and pred.where(F.isnan("prediction")).count() == 0
     assert got[0] < 0.8 * got[1]
 
 
@@ -42,5 +42,5 @@ def test_language_identifier_beats_majority(spark):
     df = spark.createDataFrame(rows, "seq long, language string, text string, tags array<string>")
     pred = models.language_predictions(df, num_features=1 << 12)
     acc = pred.select(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
-    assert pred.count() > 50 and acc > 0.95
+    assert pred.count() == 1500 and acc > 0.95
     assert pred.where(F.col("seq") > 9000).count() == 0
