@@ -1,7 +1,9 @@
 """Feed jobs over a folder of stored tables (``post_messages``, ``control_lines``).
 
 These are the table forms of the streaming jobs: they give the result a
-stream has once all input is processed, and serve backfills.
+stream has once all input is processed, and serve backfills.  The ``*_job``
+functions also write their result and quarantine tables to an output folder;
+the report functions named after them run the job into a fresh work folder.
 """
 
 from __future__ import annotations
@@ -112,6 +114,7 @@ def _english_posts(spark: SparkSession, folder: str, language: str = "en") -> Da
 
 def english_posts_by_keyword(spark: SparkSession, folder: str, keyword: str = "ka",
                              language: str = "en") -> DataFrame:
+    """Posts of one language whose lower-cased text contains ``keyword`` (lower case)."""
     return ps.filter_by_keyword(_english_posts(spark, folder, language), keyword)
 
 
