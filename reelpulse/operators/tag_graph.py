@@ -6,12 +6,14 @@ its whole neighbourhood.  Both work on post-tag memberships instead, which
 grow linearly with the data.
 
 Iterations cut their lineage with ``DataFrame.checkpoint()`` into the shared
-checkpoint folder, so a lost executor costs one step, not the whole job.
+checkpoint folder, so a lost executor costs one step, not the whole job.  The
+figures that decide when to stop are observed while a step is written, so
+each step runs as one job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelpulse.config import ensure_checkpoint_dir
@@ -36,19 +38,22 @@ def cooccurrence_components(posts: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     m = memberships(posts).select("seq", "tag").checkpoint()
     labels = m.select("tag").distinct().select("tag", F.col("tag").alias("label")).checkpoint()
+    step = 0
     while True:
         post_label = m.join(labels, "tag").groupBy("seq").agg(F.min("label").alias("pl"))
         offered = m.join(post_label, "seq").groupBy("tag").agg(F.min("pl").alias("offer"))
         hooked = (labels.join(offered, "tag", "left")
-                  .select("tag", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                  .select("tag", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = hooked.select(F.col("tag").alias("label"), F.col("label").alias("grand"))
+        step += 1
+        seen = Observation(f"components-step-{step}")
         jumped = (hooked.join(parent, "label", "left")
-                  .select("tag", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .select("tag", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .observe(seen, F.count(F.when(F.col("label") != F.col("old"), True)).alias("changed"))
                   .checkpoint())
-        changed = jumped.alias("n").join(labels.alias("o"), "tag") \
-                        .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("tag", "label")
+        if seen.get["changed"] == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "component_size")
@@ -83,19 +88,22 @@ def tag_rank(posts: DataFrame, damping: float = 0.85, relative_error: float = 1e
     bound = relative_error * (1 - damping) / n * (1 - damping) / damping
     ranks = ranks.checkpoint()
     dangling = ranks.where(F.col("W") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
+    step = 0
     while True:
         x = ranks.withColumn("x", F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(F.lit(0.0)))
         post_sum = m.join(x.select("tag", "x"), "tag").groupBy("seq").agg(F.sum("x").alias("X"))
         through = m.select("seq", "tag").join(post_sum, "seq").groupBy("tag").agg(F.sum("X").alias("S"))
+        step += 1
+        seen = Observation(f"rank-step-{step}")
         new = (x.join(through, "tag", "left")
                .select("tag", "W", "cnt", "r",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("S", F.lit(0.0)) - F.col("cnt") * F.col("x")
                                             + F.lit(dangling / n))).alias("r_new"))
+               .observe(seen, F.sum(F.abs(F.col("r_new") - F.col("r"))).alias("delta"),
+                        F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("r_new"))), F.lit(0.0)).alias("dangling"))
                .checkpoint())
-        delta, dangling = new.select(
-            F.sum(F.abs(F.col("r_new") - F.col("r"))),
-            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("r_new"))), F.lit(0.0))).first()
+        delta, dangling = seen.get["delta"], seen.get["dangling"]
         ranks = new.select("tag", "W", "cnt", F.col("r_new").alias("r"))
         if delta <= bound:
             break
