@@ -41,6 +41,30 @@ def extract_posts(messages: DataFrame, where: Column | None = None) -> DataFrame
     return posts.distinct()
 
 
+def classify_messages(messages: DataFrame, keep_post: Column | None = None) -> DataFrame:
+    """Every distinct message once, either as a post or as a quarantined message.
+
+    Rows carry ``output`` (``posts`` or ``quarantine``), the post columns
+    (null for quarantined rows) and ``value`` with ``reason`` (null for
+    posts).  One pass over the raw feed yields both tables; ``keep_post``
+    drops posts (not quarantined rows) before repeats are removed.
+    """
+    keys = msg.object_keys(F.col("value"))
+    first = messages.select("seq", "ts", "value", keys.isNotNull().alias("is_object"),
+                            F.when(keys.isNotNull(), msg.post_fields(F.col("value"))).alias("j"))
+    rows = first.select(
+        "seq", "ts",
+        F.when(F.col("is_object"), F.lit("posts")).otherwise(F.lit("quarantine")).alias("output"),
+        F.when(F.col("is_object"), msg.text_field(F.col("j.lang"))).alias("language"),
+        F.when(F.col("is_object"), msg.text_field(F.col("j.text"))).alias("text"),
+        F.when(F.col("is_object"), msg.hashtag_texts(F.col("j.entities.hashtags"))).alias("tags"),
+        F.when(~F.col("is_object"), F.col("value")).alias("value"),
+        F.when(~F.col("is_object"), msg.malformed_reason(F.col("value"))).alias("reason"))
+    if keep_post is not None:
+        rows = rows.where((F.col("output") == "quarantine") | keep_post)
+    return rows.distinct()
+
+
 def quarantine_post_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object, once per ``seq``, with the reason."""
     return (messages.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))

@@ -58,19 +58,36 @@ def write_with_quarantine(spark: SparkSession, result: DataFrame, quarantines: d
     return spark.read.parquet(f"{output_folder}/result")
 
 
+POST_COLUMNS = ("seq", "ts", "language", "text", "tags")
+QUARANTINE_COLUMNS = ("seq", "ts", "value", "reason")
+
+
+def write_classified(spark: SparkSession, classified: DataFrame, output_folder: str) -> DataFrame:
+    """Write posts and quarantined messages in one pass; return the posts.
+
+    The single write is partitioned by ``output``, so ``<output_folder>/output=posts``
+    holds the posts and ``<output_folder>/output=quarantine`` the quarantined
+    messages; read them back with ``read_classified``.
+    """
+    classified.write.mode("errorifexists").partitionBy("output").parquet(output_folder)
+    return read_classified(spark, output_folder, "posts")
+
+
+def read_classified(spark: SparkSession, output_folder: str, output: str = "posts") -> DataFrame:
+    """Posts (``output='posts'``) or quarantined messages from a classified folder."""
+    cols = POST_COLUMNS if output == "posts" else QUARANTINE_COLUMNS
+    return spark.read.parquet(output_folder).where(F.col("output") == output).select(*cols)
+
+
 def extract_posts_job(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
-    """Posts table plus the quarantined messages, written to ``output_folder``."""
-    messages = _messages(spark, folder)
-    return write_with_quarantine(spark, ps.extract_posts(messages),
-                                 {"quarantine": ps.quarantine_post_messages(messages)}, output_folder)
+    """Posts table plus the quarantined messages, from one pass over the feed."""
+    return write_classified(spark, ps.classify_messages(_messages(spark, folder)), output_folder)
 
 
 def english_posts_job(spark: SparkSession, folder: str, output_folder: str, language: str = "en") -> DataFrame:
-    """Posts of one language plus the quarantined messages, written to ``output_folder``."""
-    messages = _messages(spark, folder)
-    kept = ps.extract_posts(messages, where=F.col("language") == F.lit(language))
-    return write_with_quarantine(spark, kept, {"quarantine": ps.quarantine_post_messages(messages)},
-                                 output_folder)
+    """Posts of one language plus the quarantined messages, from one pass over the feed."""
+    classified = ps.classify_messages(_messages(spark, folder), F.col("language") == F.lit(language))
+    return write_classified(spark, classified, output_folder)
 
 
 def parse_control_lines_job(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:

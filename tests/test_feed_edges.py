@@ -122,3 +122,13 @@ def test_gate_state_and_intervals(spark):
                    for r in gate.language_enabled_intervals(pairs).collect())
     assert spans == [("de", 100, at(1), at(5), True), ("de", 102, at(5), None, True),
                      ("en", 100, at(1), at(1), True), ("en", 101, at(1), None, False)]
+
+
+def test_one_pass_classification_splits_posts_and_quarantine(spark, tmp_path):
+    from reelpulse.plans import feed as plans
+    df = messages(spark, FEED + IRREGULAR + [FEED[0]])
+    out = str(tmp_path / "classified")
+    posts = plans.write_classified(spark, ps.classify_messages(df), out)
+    bad = plans.read_classified(spark, out, "quarantine")
+    assert sorted(tuple(r) for r in posts.collect()) == sorted(tuple(r) for r in ps.extract_posts(df).collect())
+    assert sorted(tuple(r) for r in bad.collect()) == sorted(tuple(r) for r in ps.quarantine_post_messages(df).collect())
