@@ -5,14 +5,18 @@ a post with t tags would give t*(t-1)/2 pairs, and a common tag would gather
 its whole neighbourhood.  Both work on post-tag memberships instead, which
 grow linearly with the data.
 
-Iterations cut their lineage with ``DataFrame.checkpoint()`` into the shared
-checkpoint folder, so a lost executor costs one step, not the whole job.  The
+Memberships are partitioned by post once and persisted, so the per-post
+sums and joins of every step run without moving them; only per-tag partial
+sums cross the network.  Per-step results cut their lineage with
+``DataFrame.checkpoint()`` into the shared checkpoint folder, so a lost
+executor costs one step, not the whole job.  The
 figures that decide when to stop are observed while a step is written, so
 each step runs as one job.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,7 +40,8 @@ def cooccurrence_components(posts: DataFrame) -> DataFrame:
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
-    m = memberships(posts).select("seq", "tag").checkpoint()
+    # Memberships are laid out by post once and kept (see tag_rank).
+    m = memberships(posts).select("seq", "tag").repartition("seq").persist(StorageLevel.MEMORY_AND_DISK)
     labels = m.select("tag").distinct().select("tag", F.col("tag").alias("label")).checkpoint()
     step = 0
     while True:
@@ -55,6 +60,7 @@ def cooccurrence_components(posts: DataFrame) -> DataFrame:
         labels = jumped.select("tag", "label")
         if seen.get["changed"] == 0:
             break
+    m.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "component_size")
 
@@ -77,7 +83,9 @@ def tag_rank(posts: DataFrame, damping: float = 0.85, relative_error: float = 1e
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
-    m = memberships(posts).checkpoint()
+    # Memberships are laid out by post once and kept; every step then sums
+    # and joins by post without moving them again.
+    m = memberships(posts).repartition("seq").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = (m.groupBy("tag").agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("cnt"))
              .checkpoint())
     n, total_w = nodes.select(F.count(F.lit(1)), F.sum("W")).first()
@@ -107,4 +115,5 @@ def tag_rank(posts: DataFrame, damping: float = 0.85, relative_error: float = 1e
         ranks = new.select("tag", "W", "cnt", F.col("r_new").alias("r"))
         if delta <= bound:
             break
+    m.unpersist()
     return ranks.select("tag", F.col("r").alias("score"))
