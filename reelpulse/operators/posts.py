@@ -41,13 +41,15 @@ def extract_posts(messages: DataFrame, where: Column | None = None) -> DataFrame
     return posts.distinct()
 
 
-def classify_messages(messages: DataFrame, keep_post: Column | None = None) -> DataFrame:
+def classify_messages(messages: DataFrame, keep_post: Column | None = None,
+                      dedupe: bool = True) -> DataFrame:
     """Every distinct message once, either as a post or as a quarantined message.
 
     Rows carry ``output`` (``posts`` or ``quarantine``), the post columns
     (null for quarantined rows) and ``value`` with ``reason`` (null for
     posts).  One pass over the raw feed yields both tables; ``keep_post``
-    drops posts (not quarantined rows) before repeats are removed.
+    drops posts (not quarantined rows) before repeats are removed.  Streams,
+    which drop repeats under their watermark, pass ``dedupe=False``.
     """
     keys = msg.object_keys(F.col("value"))
     first = messages.select("seq", "ts", "value", keys.isNotNull().alias("is_object"),
@@ -62,7 +64,7 @@ def classify_messages(messages: DataFrame, keep_post: Column | None = None) -> D
         F.when(~F.col("is_object"), msg.malformed_reason(F.col("value"))).alias("reason"))
     if keep_post is not None:
         rows = rows.where((F.col("output") == "quarantine") | keep_post)
-    return rows.distinct()
+    return rows.distinct() if dedupe else rows
 
 
 def quarantine_post_messages(messages: DataFrame) -> DataFrame:

@@ -144,12 +144,26 @@ def ingest_post_messages(spark: SparkSession, source: str, posts_path: str, quar
                          checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Parse arriving messages into a posts table and a quarantine table.
 
-    Seqs already written are skipped through checkpointed de-duplication state.
+    The stream is read once: each micro-batch classifies its messages and
+    writes both tables into ``epoch=<n>`` folders, which a replayed batch
+    simply rewrites with the same rows.  Seqs already written are skipped
+    through the checkpointed de-duplication state.
     """
-    good = ps.parse_posts(_messages(spark, source, checkpoint, max_files, delay, False))
-    _run(_sink(good, posts_path, f"{checkpoint}/posts"))
-    _quarantine_messages(spark, source, quarantine_path, f"{checkpoint}/quarantine", max_files, delay)
-    return spark.read.parquet(posts_path)
+    post_cols = ["seq", "ts", "language", "text", "tags"]
+    bad_cols = ["seq", "ts", "value", "reason"]
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        batch.where(F.col("output") == "posts").select(*post_cols) \
+             .write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch_id}")
+        batch.where(F.col("output") == "quarantine").select(*bad_cols) \
+             .write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+        batch.unpersist()
+
+    messages = _messages(spark, source, checkpoint, max_files, delay, False)
+    classified = ps.classify_messages(messages, dedupe=False)
+    _run(classified.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/ingest"))
+    return spark.read.parquet(posts_path).select(*post_cols)
 
 
 def ingest_control_lines(spark: SparkSession, source: str, pairs_path: str, quarantine_path: str,
