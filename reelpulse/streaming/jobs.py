@@ -74,16 +74,36 @@ def _windowed(spark: SparkSession, source: str, output_path: str, checkpoint: st
     return result
 
 
+def _write_posts_and_quarantine(posts_path: str, quarantine_path: str | None):
+    """A micro-batch writer for classified messages, idempotent per batch id."""
+    post_cols = ["seq", "ts", "language", "text", "tags"]
+    bad_cols = ["seq", "ts", "value", "reason"]
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        batch.where(F.col("output") == "posts").select(*post_cols) \
+             .write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch_id}")
+        if quarantine_path is not None:
+            batch.where(F.col("output") == "quarantine").select(*bad_cols) \
+                 .write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+        batch.unpersist()
+    return write_batch
+
+
 def stream_english_posts(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                          quarantine_path: str | None = None, language: str = "en",
                          max_files: int = 1, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Append posts of one language as messages arrive; malformed ones to quarantine."""
+    """Append posts of one language as messages arrive; malformed ones to quarantine.
+
+    The stream is read once; each micro-batch appends its posts (and
+    quarantined messages) as an ``epoch=<n>`` folder, which a replayed batch
+    rewrites with the same rows.
+    """
     messages = _messages(spark, source, checkpoint, max_files, delay, with_marker=False)
-    posts = ps.filter_by_language(ps.parse_posts(messages), language)
-    _run(_sink(posts, output_path, f"{checkpoint}/posts"))
-    if quarantine_path is not None:
-        _quarantine_messages(spark, source, quarantine_path, f"{checkpoint}/quarantine", max_files, delay)
-    return spark.read.parquet(output_path)
+    classified = ps.classify_messages(messages, F.col("language") == F.lit(language), dedupe=False)
+    _run(classified.writeStream.foreachBatch(_write_posts_and_quarantine(output_path, quarantine_path))
+         .option("checkpointLocation", f"{checkpoint}/posts"))
+    return spark.read.parquet(output_path).select("seq", "ts", "language", "text", "tags")
 
 
 def language_window_counts(messages: DataFrame) -> DataFrame:
@@ -149,21 +169,11 @@ def ingest_post_messages(spark: SparkSession, source: str, posts_path: str, quar
     simply rewrites with the same rows.  Seqs already written are skipped
     through the checkpointed de-duplication state.
     """
-    post_cols = ["seq", "ts", "language", "text", "tags"]
-    bad_cols = ["seq", "ts", "value", "reason"]
-
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("output") == "posts").select(*post_cols) \
-             .write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch_id}")
-        batch.where(F.col("output") == "quarantine").select(*bad_cols) \
-             .write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-        batch.unpersist()
-
     messages = _messages(spark, source, checkpoint, max_files, delay, False)
     classified = ps.classify_messages(messages, dedupe=False)
-    _run(classified.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/ingest"))
-    return spark.read.parquet(posts_path).select(*post_cols)
+    _run(classified.writeStream.foreachBatch(_write_posts_and_quarantine(posts_path, quarantine_path))
+         .option("checkpointLocation", f"{checkpoint}/ingest"))
+    return spark.read.parquet(posts_path).select("seq", "ts", "language", "text", "tags")
 
 
 def ingest_control_lines(spark: SparkSession, source: str, pairs_path: str, quarantine_path: str,

@@ -76,3 +76,12 @@ def test_ingest_writes_each_seq_once(spark, tmp_path):
     posts = jobs.ingest_post_messages(spark, src, str(tmp_path / "p"), str(tmp_path / "q"), str(tmp_path / "ck"))
     assert sorted(r.seq for r in posts.collect()) == [1, 2, 3, 5, 6, 7, 8]
     assert [(r.seq, r.reason) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [(4, "invalid_json")]
+
+
+def test_stream_english_posts_read_once(spark, tmp_path):
+    src = str(tmp_path / "posts")
+    _write_files(spark, src, FEED_FILES)
+    out = jobs.stream_english_posts(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                    quarantine_path=str(tmp_path / "q"))
+    assert sorted(r.seq for r in out.collect()) == [1, 6, 7, 8]
+    assert [r.seq for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [4]
