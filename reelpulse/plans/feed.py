@@ -98,13 +98,19 @@ def parse_control_lines_job(spark: SparkSession, folder: str, output_folder: str
 
 
 def gated_hashtags_job(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
-    """Gated hashtags plus quarantined messages and control lines, written to ``output_folder``."""
-    messages, lines = _messages(spark, folder), _lines(spark, folder)
-    tags = gate.gated_hashtags(ps.parse_posts(messages), gate.parse_control_lines(lines),
-                               _bucket_seconds(spark, folder), may_repeat=True)
-    return write_with_quarantine(spark, tags, {
-        "quarantine_messages": ps.quarantine_post_messages(messages),
-        "quarantine_lines": gate.quarantine_control_lines(lines)}, output_folder)
+    """Gated hashtags plus quarantined messages and control lines, written to ``output_folder``.
+
+    The raw feed is parsed once: messages are classified and written as posts
+    and quarantine (``<output_folder>/messages``), and the gate then reads the
+    written posts.  Gated tags go to ``result``, rejected control lines to
+    ``quarantine_lines``.
+    """
+    lines = _lines(spark, folder)
+    posts = write_classified(spark, ps.classify_messages(_messages(spark, folder)),
+                             f"{output_folder}/messages")
+    tags = gate.gated_hashtags(posts, gate.parse_control_lines(lines), _bucket_seconds(spark, folder))
+    return write_with_quarantine(spark, tags, {"quarantine_lines": gate.quarantine_control_lines(lines)},
+                                 output_folder)
 
 
 def extract_posts(spark: SparkSession, folder: str) -> DataFrame:
