@@ -45,8 +45,8 @@ def codewords(languages: int) -> np.ndarray:
     Up to seven languages use every way to split them in two, more use random splits.
     """
     if languages <= 7:
-        splits = [[1 if language == 0 or not (split >> (language - 1)) & 1 else -1 for language in range(languages)] for split in range(1, 1 << max(0, languages - 1))]
-        return np.array(splits, np.float64).reshape(-1, languages).T
+        splits = [[1 if not (split << 1 >> language) & 1 else -1 for language in range(languages)] for split in range(1, 1 << max(0, languages - 1))]
+        return np.array(splits, np.float64).reshape(len(splits), languages).T
     bits = 10 * int(np.ceil(np.log2(languages)))
     return np.random.default_rng(0).choice([-1.0, 1.0], (languages, bits))
 

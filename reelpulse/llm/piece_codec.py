@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Encoded word forms remembered by one worker; beyond that it starts anew.
-REMEMBERED_FORMS = 300_000
+REMEMBERED_FORMS = 1_000_000
 CHECKED_AT_ONCE = 2_000
 
 
@@ -24,8 +24,8 @@ class PieceCodec:
     """Encodes and decodes with the pieces and scores of a model file.
 
     Pieces must be merge-type (byte-pair) with byte fallback and no normalisation. Text is cut where
-    no piece can reach across (before a space that follows another character, and around line
-    breaks), each form is merged once and remembered.
+    no piece can reach across (before a space that follows another character); each form is merged
+    once and remembered.
     """
 
     def __init__(self, model_file: str) -> None:
@@ -34,42 +34,45 @@ class PieceCodec:
         pieces = [self.library.id_to_piece(i) for i in range(size)]
         special = {i for i in range(size) if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)}
         self.ids = {piece: i for i, piece in enumerate(pieces) if i not in special}
-        self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items() if len(piece) > 1}
+        #: Ranks of all pieces that a merge can give; the best score comes first.
+        self.ranks = {piece: -self.library.get_score(i) for piece, i in self.ids.items() if len(piece) > 1}
         self.bytes = {int(pieces[i][3:5], 16): i for i in special if self.library.is_byte(i)}
         self.byte_of = {i: byte for byte, i in self.bytes.items()}
         self.texts = ["" if i in special else piece.replace(SPACE, " ") for i, piece in enumerate(pieces)]
-        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores):
+        #: Bytes below 128 are characters by themselves; only texts with others need joining bytes.
+        self.partial = np.zeros(size, bool)
+        for byte, i in self.bytes.items():
+            if byte < 128:
+                self.texts[i] = chr(byte)
+            else:
+                self.partial[i] = True
+        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ranks):
             raise ValueError(f"{model_file}: pieces with inner spaces or without byte fallback aren't supported")
-        walls = "".join(c for c in "\n\r\t" if not any(c in piece for piece in self.scores))
-        self.forms = re.compile(f"{SPACE}*[^{SPACE}{walls}]+|{SPACE}+" + (f"|[{walls}]" if walls else ""))
-        #: The ids of each form as the bytes of 32-bit integers, which join without an object per id.
-        self.remembered: dict[str, bytes] = {}
+        self.forms = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Where no piece joins a line break to anything, it is a form of its own.
+        self.line_break = "\n" if any("\n" in piece for piece in self.ranks) else " \n "
+        self.remembered = _Remembered(self)
 
     def merged(self, form: str) -> list[int]:
         """Ids of one form: the agenda yields the best-scored pair of neighbours, the left one first."""
-        symbols: list[str] = list(form)
-        after, before = list(range(1, len(form) + 1)), list(range(-1, len(form) - 1))
-        agenda: list[tuple[float, int, str]] = []
-
-        def propose(left: int) -> None:
-            if left >= 0 and after[left] < len(form):
-                pair = symbols[left] + symbols[after[left]]
-                if pair in self.scores:
-                    heapq.heappush(agenda, (-self.scores[pair], left, pair))
-
-        for left in range(len(form) - 1):
-            propose(left)
+        size, rank_of = len(form), self.ranks.get
+        symbols = [*form, ""]
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        agenda = [(rank, left, pair) for left in range(size - 1) if (rank := rank_of(pair := form[left : left + 2])) is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, left, pair = heapq.heappop(agenda)
             right = after[left]
-            if not symbols[left] or right >= len(form) or symbols[left] + symbols[right] != pair:
+            if right >= size or not symbols[left] or symbols[left] + symbols[right] != pair:
                 continue  # a neighbour has merged meanwhile
             symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            if after[left] < len(form):
-                before[after[left]] = left
-            propose(before[left])
-            propose(left)
+            right = after[left] = after[right]
+            before[right] = left
+            if right < size and (rank := rank_of(joined := pair + symbols[right])) is not None:
+                heapq.heappush(agenda, (rank, left, joined))
+            left = before[left]
+            if left >= 0 and (rank := rank_of(joined := symbols[left] + pair)) is not None:
+                heapq.heappush(agenda, (rank, left, joined))
         ids: list[int] = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -84,25 +87,31 @@ class PieceCodec:
         Forms new to this worker are also encoded by the library, as a text of their own; a
         difference stops the job, since it means that the model is not of the supported kind.
         """
-        cut = [self.forms.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.remembered) > REMEMBERED_FORMS:
             self.remembered.clear()
-        new = [form for form in set(chain.from_iterable(cut)) if form not in self.remembered]
-        for form in new:
-            self.remembered[form] = np.array(self.merged(form), np.int32).tobytes()
-        whole = [form for form in new if form[0] == SPACE and len(form) > 1]
-        for start in range(0, len(whole), CHECKED_AT_ONCE):
-            part = whole[start : start + CHECKED_AT_ONCE]
-            for form, ids in zip(part, self.library.encode([form[1:] for form in part], num_threads=1), strict=True):
-                if np.array(ids, np.int32).tobytes() != self.remembered[form]:
-                    raise ValueError(f"{form!r}: merged to {self.merged(form)}, but the library gives {ids}")
-        return [np.frombuffer(b"".join(map(self.remembered.__getitem__, forms)), np.int32) for forms in cut]
-
-    def decode(self, ids: list[int]) -> str:
+        ids = []
+        for text in texts:
+            if SPACE in text or "  " in text or text[:1] == " " or text[-1:] == " ":
+                forms = self.forms.findall(SPACE + text.replace(" ", SPACE))
+            else:
+                forms = (SPACE + text.replace(" ", f" {SPACE}").replace("\n", self.line_break)).split(" ") if text else []
+            ids.append(np.frombuffer(b"".join(map(self.remembered.__getitem__, forms)), np.int32))
+        new = [form for form in self.remembered.new if len(form) > 1 and form[0] == SPACE]
+        self.remembered.new.clear()
+        for start in range(0, len(new), CHECKED_AT_ONCE):
+            part = new[start : start + CHECKED_AT_ONCE]
+            for form, right in zip(part, self.library.encode([form[1:] for form in part], num_threads=1), strict=True):
+                if np.array(right, np.int32).tobytes() != self.remembered[form]:
+                    raise ValueError(f"{form!r}: merged to {self.merged(form)}, but the library gives {right}")
+        return ids
+
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of a list of ids; bytes that are no valid UTF-8 become U+FFFD one by one."""
+        ids = np.asarray(ids, np.int32)
+        joins_bytes, ids = self.partial[ids].any(), ids.tolist()
         parts, pending = [], bytearray()
-        if self.byte_of.keys().isdisjoint(ids):
-            parts = [self.texts[i] for i in ids]
+        if not joins_bytes:
+            parts = map(self.texts.__getitem__, ids)
         else:
             for i in [*ids, -1]:
                 if i in self.byte_of:
@@ -114,7 +123,27 @@ class PieceCodec:
                 if i >= 0:
                     parts.append(self.texts[i])
         text = "".join(parts)
-        return text[1:] if ids and self.texts[ids[0]][:1] == " " else text
+        return text[1:] if ids and ids[0] not in self.byte_of and self.texts[ids[0]][:1] == " " else text
+
+
+class _Remembered(dict):
+    """The ids of each form as the bytes of 32-bit integers, which join without an object per id."""
+
+    def __init__(self, codec: PieceCodec) -> None:
+        super().__init__()
+        self.codec = codec
+        self.new: list[str] = []
+
+    def __missing__(self, form: str) -> bytes:
+        ids = self[form] = np.array(self.codec.merged(form), np.int32).tobytes()
+        self.new.append(form)
+        return ids
+
+
+@cache
+def codec_of(model_file: str) -> PieceCodec:
+    """One codec per worker process and model, so that forms stay remembered from task to task."""
+    return PieceCodec(model_file)
 
 
 def encode_and_decode(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -130,12 +159,12 @@ def encode_and_decode(documents: DataFrame, model_file: str, id_column: str = "d
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(SparkFiles.get(name))
+        codec = codec_of(SparkFiles.get(name))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = codec.encode_batch([text or "" for text in part.column("text").to_pylist()])
-                decoded = [codec.decode(x.tolist()) for x in ids]
+                decoded = [codec.decode(x) for x in ids]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], names=["id", "ids", "decoded"])
 
     kind = rows.schema["id"].dataType.simpleString()
