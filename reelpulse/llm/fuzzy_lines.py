@@ -35,6 +35,15 @@ def block_keys(fingerprint: Column, blocks: int = BLOCKS, max_distance: int = MA
     return F.array(*keys)
 
 
+def common_start(a: Column, b: Column) -> Column:
+    """How many characters two different texts share at their beginning.
+
+    Found in halving steps from 2^20 characters; of a longer common beginning a part is found.
+    """
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(21))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.substring(a, n + 1, step) == F.substring(b, n + 1, step), n + step).otherwise(n))
+
+
 def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(line_key, fingerprint, place) of every line that has a word.
 
@@ -43,26 +52,25 @@ def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str)
     """
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.hash(text_column).alias("tag"), F.col(text_column).alias("text"))
     lines = rows.select("row", "id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("words", line_words(F.col("line")))
-    source = F.struct("id", "tag", "line_no").alias("place")
-    words = lines.select("row", "line_no", source, F.xxhash64("words").alias("line_key"), F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+    words = lines.select("row", "line_no", "id", "tag", F.xxhash64("words").alias("line_key"), F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
     # Counts of eight bits hold 120 words; longer lines are counted in stretches and added up after.
     stretches = words.groupBy("row", "line_no", F.floor(F.col("at") / PACKED_LIMIT).alias("stretch")).agg(
-        F.first("place").alias("place"), F.first("line_key").alias("line_key"), F.max("n_words").alias("n_words"),
-        *[F.sum(vote).alias(f"v{i}") for i, vote in enumerate(packed_votes(F.xxhash64("word")))],
+        *[F.max(name).alias(name) for name in ("id", "tag", "line_key", "n_words")], *[F.sum(vote).alias(f"v{i}") for i, vote in enumerate(packed_votes(F.xxhash64("word")))],
     )
+    place = F.struct("id", "tag", "line_no").alias("place")
     votes = unpacked_votes([F.col(f"v{i}") for i in range(8)])
-    short = stretches.where(F.col("n_words") <= PACKED_LIMIT).select("line_key", majority(votes, F.col("n_words")).alias("fingerprint"), "place")
+    short = stretches.where(F.col("n_words") <= PACKED_LIMIT).select("line_key", majority(votes, F.col("n_words")).alias("fingerprint"), place)
     long = stretches.where(F.col("n_words") > PACKED_LIMIT).groupBy("row", "line_no").agg(
-        F.first("place").alias("place"), F.first("line_key").alias("line_key"), F.max("n_words").alias("n_words"),
-        *[F.sum(vote).alias(f"s{i}") for i, vote in enumerate(votes)],
+        *[F.max(name).alias(name) for name in ("id", "tag", "line_key", "n_words")], *[F.sum(vote).alias(f"s{i}") for i, vote in enumerate(votes)],
     )
-    return short.union(long.select("line_key", majority([F.col(f"s{i}") for i in range(32)], F.col("n_words")).alias("fingerprint"), "place"))
+    return short.union(long.select("line_key", majority([F.col(f"s{i}") for i in range(32)], F.col("n_words")).alias("fingerprint"), place))
 
 
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_distance: int, least_similarity: float) -> DataFrame:
     """The places of all lines that aren't the first of their group."""
     lines = stored(fingerprinted_lines(documents, id_column, text_column))
     distinct = lines.groupBy("line_key").agg(F.min("fingerprint").alias("fingerprint"), F.min("place").alias("first"), F.count("*").alias("copies"))
+    distinct = stored(distinct)
     marks = distinct.select(F.col("line_key").alias("node"), F.col("fingerprint").alias("mark"))
     keys = marks.select(F.explode(block_keys(F.col("mark"), max_distance=max_distance)).alias("key"), "node")
 
@@ -75,8 +83,13 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_d
         found = read.select("line_key", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("line")).dropDuplicates(["line_key"])
         for end in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line_key").alias(end), F.col("line").alias(f"line_{end}")), end)
-        allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - least_similarity) + 1e-9).cast("int")
-        return pairs.where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed) >= 0).select("a", "b")
+        length = F.greatest(F.length("line_a"), F.length("line_b"))
+        allowed = F.floor(length * (1 - least_similarity) + 1e-9).cast("int")
+        # Equal beginnings and ends don't add to the distance.
+        pairs = pairs.withColumn("start", common_start(F.col("line_a"), F.col("line_b"))).withColumn("end", common_start(F.reverse("line_a"), F.reverse("line_b")))
+        rest = F.least(F.length("line_a"), F.length("line_b")) - F.col("start")
+        left, right = (F.substring(line, F.col("start") + 1, F.length(line) - F.col("start") - F.least("end", rest)) for line in ("line_a", "line_b"))
+        return pairs.where(F.call_function("levenshtein", left, right, allowed) >= 0).select("a", "b")
 
     groups = link_buckets(keys, lambda a, b: hamming(a, b) <= max_distance, marks, similar)
     placed = distinct.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left").where("copies > 1 or group is not null")
@@ -104,9 +117,9 @@ def without_repeated_lines(
     its text are treated alike.
     """
     places = repeated_lines(documents, id_column, text_column, max_distance, least_similarity)
-    lists = places.groupBy(F.col("id").alias("_id"), F.col("tag").alias("_tag")).agg(F.sort_array(F.collect_set("line_no")).alias("_gone"))
+    lists = stored(places.groupBy(F.col("id").alias("_id"), F.col("tag").alias("_tag")).agg(F.sort_array(F.collect_set("line_no")).alias("_gone")))
     own = documents.drop("n_lines", "n_removed")
-    joined = own.join(lists, own[id_column].eqNullSafe(lists["_id"]) & (F.hash(own[text_column]) == lists["_tag"]), "left")
+    joined = own.join(broadcast_if_small(lists, 200_000), own[id_column].eqNullSafe(F.col("_id")) & (F.hash(own[text_column]) == F.col("_tag")), "left")
     lines = F.split(text_column, "\n")
     joined = joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0))).withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
     # What stays are the stretches between the removed lines.
