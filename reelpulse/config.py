@@ -16,9 +16,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key, the last one counting, as feed messages may."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "reelpulse", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 
 def pieces(value: Column) -> Column:
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def piece_parts(piece: Column) -> Column:
-    return F.split(F.regexp_replace(piece, "=+$", ""), "=", -1)
+    return F.split(F.regexp_replace(piece, r"=+\z", ""), "=", -1)
 
 
 def line_is_valid(value: Column) -> Column:

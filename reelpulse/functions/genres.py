@@ -14,7 +14,7 @@ PIPE = "|"
 
 def genre_list(genres: Column) -> Column:
     """Ordered genre tokens, trailing empty tokens dropped, nothing trimmed."""
-    stripped = F.regexp_replace(genres, r"\|+$", "")
+    stripped = F.regexp_replace(genres, r"\|+\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(genres.isNull(), F.lit(None).cast("array<string>"))
             .when(genres == "", F.array(F.lit("")))

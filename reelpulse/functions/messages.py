@@ -12,20 +12,30 @@ from pyspark.sql import functions as F
 from reelpulse.schemas import POST_FIELDS
 
 
+def strict_json(value: Column) -> Column:
+    """``OBJECT``, another type name, or null when the text is not one complete JSON value.
+
+    The text is parsed as the only element of an array, so that nothing may
+    follow the value.  Repeated keys need ``config.allow_repeated_json_keys``.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    only = F.try_variant_get(listed, "$[0]", "variant")
+    more = F.try_variant_get(listed, "$[1]", "variant")
+    return F.when(more.isNull(), F.regexp_extract(F.schema_of_variant(only), "^[A-Z]+", 0))
+
+
 def object_keys(value: Column) -> Column:
-    """Top-level keys, or null when the text is not a JSON object."""
-    return F.json_object_keys(value)
+    """Top-level keys, or null when the text is not one JSON object."""
+    return F.when(strict_json(value) == "OBJECT", F.json_object_keys(value))
 
 
 def malformed_reason(value: Column) -> Column:
     """Why a message is not a JSON object, or null when it is one."""
     is_blank = value.rlike(r"^\s*$")
-    is_other_json = (F.json_array_length(value).isNotNull()
-                     | F.get_json_object(value, "$").isNotNull()
-                     | value.rlike(r"^\s*null\s*$"))
+    found = strict_json(value)
     return (F.when(is_blank, F.lit("blank"))
-            .when(object_keys(value).isNotNull(), F.lit(None).cast("string"))
-            .when(is_other_json, F.lit("not_object"))
+            .when(found == "OBJECT", F.lit(None).cast("string"))
+            .when(found.isNotNull(), F.lit("not_object"))
             .otherwise(F.lit("invalid_json")))
 
 

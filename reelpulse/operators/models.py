@@ -1,7 +1,7 @@
 """Learned models: rating factorisation and a post-language identifier.
 
 Both predict every usable row by cross-fitting: rows are dealt into folds by
-a hash of the row itself (the same on every run and recomputation), and each
+a hash of what identifies them (the same on every run and recomputation), and each
 fold is predicted by a model trained on all other folds.  Every row is thus
 predicted once, by a model that never saw it, and the predictions measure
 accuracy on unseen data.
@@ -39,7 +39,7 @@ def rating_predictions(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
     rows = (ratings.where(F.col("user_id").rlike("^[0-9]{1,9}$"))
             .select("user_id", F.col("user_id").cast("int").alias("user"),
                     "movie_id", F.col("movie_id").cast("int").alias("item"), "rating", "rated_at")
-            .withColumn("fold", fold_of(folds, "user_id", "movie_id", "rating", "rated_at")))
+            .withColumn("fold", fold_of(folds, "user_id", "movie_id")))
     parts = []
     for fold in range(folds):
         train = rows.where(F.col("fold") != fold)
@@ -74,32 +74,38 @@ def char_trigrams(text: Column) -> Column:
 
 def language_predictions(posts: DataFrame, num_features: int = 1 << 15,
                          folds: int = DEFAULT_FOLDS) -> DataFrame:
-    """A predicted language for every post that has a language and some text.
+    """A predicted language for every post with some text.
 
     Features are hashed character trigrams; the model is multinomial naive
-    Bayes, trained in one aggregation pass per fold.  Posts marked ``und``
-    (unknown) are left out of training and prediction.  The featurised posts
+    Bayes, trained in one aggregation pass per fold.  Posts without
+    a usable language (missing or ``und``) train nothing; they are predicted
+    by a model of all others and have a null label.  The featurised posts
     are materialised once in the shared checkpoint folder, since every fold
     reads them twice.
     """
     ensure_checkpoint_dir(posts.sparkSession)
     labelled = (posts.select("seq", "language", "text", language_label(F.col("language")).alias("label_text"))
-                .where((F.col("label_text") != "") & (F.col("label_text") != "und") & (F.length("text") > 0))
+                .where(F.length("text") > 0)
+                .withColumn("label_text", F.when(~F.col("label_text").isin("", "und"), F.col("label_text")))
                 .withColumn("grams", char_trigrams(F.col("text")))
-                .withColumn("fold", fold_of(folds, "seq")))
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep").fit(labelled)
+                .withColumn("fold", F.when(F.col("label_text").isNull(), F.lit(-1)).otherwise(fold_of(folds, "seq"))))
     tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features)
-    labels = F.array(*[F.lit(x) for x in indexer.labels])
-    featurised = (tf.transform(indexer.transform(labelled))
-                  .select("seq", "language", "label_text", "label", "features", "fold").checkpoint())
+    featurised = tf.transform(labelled).select("seq", "language", "label_text", "features", "fold").checkpoint()
     parts = []
-    for fold in range(folds):
-        model = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(
-            featurised.where(F.col("fold") != fold))
+    for fold in range(-1, folds):
+        # A fold can lack a language, so classes are numbered from the texts a model learns from.
+        train = featurised.where((F.col("fold") != fold) & F.col("label_text").isNotNull())
+        if train.isEmpty():
+            continue
+        indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
+        labels = F.array(*[F.lit(x) for x in indexer.labels])
+        model = NaiveBayes(modelType="multinomial", smoothing=0.5).fit(indexer.transform(train))
         scored = model.transform(featurised.where(F.col("fold") == fold))
         predicted = F.element_at(labels, F.col("prediction").cast("int") + 1)
         parts.append(scored.select("seq", "language", F.col("label_text").alias("label"),
                                    predicted.alias("predicted")))
+    if not parts:
+        return featurised.select("seq", "language", F.col("label_text").alias("label"), F.lit(None).cast("string").alias("predicted"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -1,9 +1,9 @@
 """Raw feed messages to posts, plus message-level checks.
 
 Rows repeating a ``seq`` are one message delivered twice, identical in every
-column.  Jobs parse first and then drop repeated rows with a hash
-``distinct``, so the de-duplicating shuffle carries only the parsed columns a
-job needs (Catalyst prunes the rest), is combined map-side and never sorts.
+column.  Jobs parse first, pick the parsed columns they need and then drop
+repeated rows with a hash ``distinct``, so the de-duplicating shuffle carries
+only those columns, is combined map-side and never sorts.
 """
 
 from __future__ import annotations
@@ -27,17 +27,20 @@ def parse_posts(messages: DataFrame) -> DataFrame:
                     msg.hashtag_texts(F.col("j.entities.hashtags")).alias("tags")))
 
 
-def extract_posts(messages: DataFrame, where: Column | None = None) -> DataFrame:
+def extract_posts(messages: DataFrame, where: Column | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
     """Posts with language, text and hashtags, one per distinct ``seq``.
 
     Deletion and limit notices and ``{}`` are posts with language and text
     ''; messages that are not JSON objects yield none.  ``where`` filters
     posts before repeats are dropped (copies are identical, so this is
-    exact) and keeps the de-duplicating shuffle small.
+    exact) and ``columns`` are all that is returned beside ``seq``; both keep
+    the de-duplicating shuffle small.
     """
     posts = parse_posts(messages)
     if where is not None:
         posts = posts.where(where)
+    if columns:
+        posts = posts.select("seq", *columns)
     return posts.distinct()
 
 
@@ -88,7 +91,8 @@ def filter_by_language(posts: DataFrame, language: str = "en") -> DataFrame:
 
 def filter_by_keyword(posts: DataFrame, keyword: str) -> DataFrame:
     """Posts whose lower-cased text contains ``keyword`` (taken as given)."""
-    return posts.where(F.lower(F.col("text")).contains(F.lit(keyword)))
+    # Character by character, a capital sigma becomes the same letter everywhere in a word.
+    return posts.where(F.lower(F.translate("text", "\u03a3", "\u03c3")).contains(F.lit(keyword)))
 
 
 def render_posts(posts: DataFrame) -> DataFrame:
@@ -109,6 +113,26 @@ def message_kinds_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW)
             .agg(F.count(F.lit(1)).alias("message_count")))
 
 
+def posts_per_user_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Posts per account and window, with the account's latest screen name in it.
+
+    Accounts are told apart by the integer ``user.id``; posts without one are
+    left out.  ``screen_name`` is that of the last post by ts, then seq, and
+    '' where it is missing or not a string.
+    """
+    parsed = F.try_parse_json("value")
+    account = F.try_variant_get(parsed, "$.user.id", "variant")
+    name = F.try_variant_get(parsed, "$.user.screen_name", "variant")
+    posts = messages.where(msg.object_keys(F.col("value")).isNotNull()).select(
+        "seq", "ts",
+        F.when(F.schema_of_variant(account) == "BIGINT", F.try_variant_get(parsed, "$.user.id", "bigint")).alias("user_id"),
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(parsed, "$.user.screen_name", "string")).alias("name"))
+    return (posts.where(F.col("user_id").isNotNull()).distinct()
+            .groupBy("user_id", window_end(F.col("ts"), window).alias("window_end"))
+            .agg(F.coalesce(F.max(F.struct("ts", "seq", "name"))["name"], F.lit("")).alias("screen_name"),
+                 F.count(F.lit(1)).alias("post_count")))
+
+
 def repost_share_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
     """Per window: post messages, how many repost another post, and their share.
 
@@ -116,9 +140,8 @@ def repost_share_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -
     ``entities`` field (and no ``delete`` or ``limit`` notice); it is a repost
     when it also carries a top-level ``retweeted_status`` object.
     """
-    keys = msg.object_keys(F.col("value"))
     kinds = (messages.select("seq", "ts", msg.message_kind(F.col("value")).alias("kind"),
-                             F.coalesce(F.array_contains(keys, "retweeted_status"), F.lit(False)).alias("repost"))
+                             F.coalesce(F.get_json_object("value", "$.retweeted_status").startswith("{"), F.lit(False)).alias("repost"))
              .where(F.col("kind") == "post")
              .distinct())
     return (kinds.groupBy(window_end(F.col("ts"), window).alias("window_end"))

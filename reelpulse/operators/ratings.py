@@ -21,7 +21,7 @@ def require_complete(ratings: DataFrame) -> DataFrame:
     The check is a row filter over both columns, so it runs (and keeps both
     columns read) whatever a later step selects or counts.
     """
-    bad = F.col("movie_id").isNull() | F.col("rating").isNull()
+    bad = F.col("movie_id").isNull() | F.col("rating").isNull() | F.isnan("rating")
     fail = F.raise_error(F.lit("a rating line lacks its movie id or rating"))
     return (ratings.where(F.coalesce(F.when(bad, fail).cast("boolean"), F.lit(True)))
             .select("movie_id", "rating"))
@@ -169,3 +169,15 @@ def average_rating_by_release_year(movies: DataFrame, ratings: DataFrame) -> Dat
             .agg(F.count_distinct("movie_id").alias("movie_count"),
                  F.sum("rating_count").alias("rating_count"),
                  (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating")))
+
+
+def rating_time_histogram(ratings: DataFrame) -> DataFrame:
+    """Rating rows per calendar year (UTC) of rated_at; unreadable times count under a null year.
+
+    Readable are plain digits up to the end of the year 9999, as seconds since 1970.
+    """
+    digits = F.when(F.col("rated_at").rlike(r"^[0-9]+\z"), F.regexp_replace("rated_at", "^0+(?=[0-9])", ""))
+    seconds = F.when(F.length(digits) <= 12, digits.cast("bigint"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    year = F.when(seconds <= 253402300799, F.year(day))
+    return ratings.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("rating_count"))

@@ -89,6 +89,9 @@ def tag_rank(posts: DataFrame, damping: float = 0.85, relative_error: float = 1e
     nodes = (m.groupBy("tag").agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("cnt"))
              .checkpoint())
     n, total_w = nodes.select(F.count(F.lit(1)), F.sum("W")).first()
+    if not n:
+        m.unpersist()
+        return nodes.select("tag", F.lit(0.0).alias("score"))
     walk = F.col("W") / F.lit(total_w) if total_w else F.lit(0.0)
     ranks = nodes.select("tag", "W", "cnt",
                          (F.lit((1 - damping) / n) + F.lit(damping) * walk

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.config import new_work_folder
+from reelpulse.config import allow_repeated_json_keys, new_work_folder
 from reelpulse.operators import event_time as et
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
@@ -21,6 +21,7 @@ from reelpulse.sources.tables import read_table, spread_narrow_scan
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    allow_repeated_json_keys(spark)
     return spread_narrow_scan(read_table(spark, folder, "post_messages"))
 
 
@@ -28,8 +29,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "control_lines")
 
 
-def _posts(spark: SparkSession, folder: str) -> DataFrame:
-    return ps.extract_posts(_messages(spark, folder))
+def _posts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return ps.extract_posts(_messages(spark, folder), columns=columns)
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,31 +151,36 @@ def repost_share_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_per_language_window(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.posts_per_language_window(_posts(spark, folder))
+    return fw.posts_per_language_window(_posts(spark, folder, "ts", "language"))
+
+
+def posts_per_user_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per account in each 30-second window, to spot bursts from single accounts."""
+    return ps.posts_per_user_window(_messages(spark, folder))
 
 
 def posts_per_language_total(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.posts_per_language_total(_posts(spark, folder))
+    return fw.posts_per_language_total(_posts(spark, folder, "language"))
 
 
 def language_share_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.language_share_per_window(_posts(spark, folder))
+    return fw.language_share_per_window(_posts(spark, folder, "ts", "language"))
 
 
 def hashtag_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.hashtag_counts_per_window(_posts(spark, folder))
+    return fw.hashtag_counts_per_window(_posts(spark, folder, "ts", "tags"))
 
 
 def top_hashtag_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.top_hashtag_per_window(_posts(spark, folder))
+    return fw.top_hashtag_per_window(_posts(spark, folder, "ts", "tags"))
 
 
 def top_hashtags_per_window_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return fw.top_hashtags_per_window_k(_posts(spark, folder), k=k)
+    return fw.top_hashtags_per_window_k(_posts(spark, folder, "ts", "tags"), k=k)
 
 
 def top_hashtag_per_language_window(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.top_hashtag_per_language_window(_posts(spark, folder))
+    return fw.top_hashtag_per_language_window(_posts(spark, folder, "ts", "language", "tags"))
 
 
 def english_top_hashtag_per_window(spark: SparkSession, folder: str, language: str = "en") -> DataFrame:
@@ -182,23 +188,23 @@ def english_top_hashtag_per_window(spark: SparkSession, folder: str, language: s
 
 
 def hashtag_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.hashtag_totals(_posts(spark, folder))
+    return fw.hashtag_totals(_posts(spark, folder, "ts", "tags"))
 
 
 def hashtag_language_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.hashtag_language_counts(_posts(spark, folder))
+    return fw.hashtag_language_counts(_posts(spark, folder, "language", "tags"))
 
 
 def tag_coverage_per_language(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.tag_coverage_per_language(_posts(spark, folder))
+    return fw.tag_coverage_per_language(_posts(spark, folder, "language", "tags"))
 
 
 def approx_top_hashtags(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
-    return fw.heavy_hitter_tags(_posts(spark, folder), support)
+    return fw.heavy_hitter_tags(_posts(spark, folder, "tags"), support)
 
 
 def approx_distinct_tags_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return fw.distinct_tags_per_window(_posts(spark, folder))
+    return fw.distinct_tags_per_window(_posts(spark, folder, "ts", "tags"))
 
 
 def posts_per_language_event_time(spark: SparkSession, folder: str,
@@ -262,12 +268,12 @@ def gated_top_hashtag_per_window(spark: SparkSession, folder: str) -> DataFrame:
 # Co-occurrence graph.
 
 def hashtag_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
-    return tag_graph.cooccurrence_components(_posts(spark, folder))
+    return tag_graph.cooccurrence_components(_posts(spark, folder, "tags"))
 
 
 def hashtag_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return tag_graph.tag_rank(_posts(spark, folder))
+    return tag_graph.tag_rank(_posts(spark, folder, "tags"))
 
 
 def post_language_identifier(spark: SparkSession, folder: str) -> DataFrame:
-    return models.language_predictions(_posts(spark, folder))
+    return models.language_predictions(_posts(spark, folder, "language", "text"))

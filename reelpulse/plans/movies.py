@@ -147,6 +147,11 @@ def rating_value_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return rt.rating_value_histogram(_ratings(spark, folder))
 
 
+def rating_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per calendar year of rated_at, unreadable times under a null year."""
+    return rt.rating_time_histogram(read_table(spark, folder, "ratings"))
+
+
 def repeated_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rt.repeated_rating_lines(read_table(spark, folder, "ratings"))
 

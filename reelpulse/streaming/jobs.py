@@ -28,6 +28,9 @@ def _run(writer, output_path: str | None = None, spark: SparkSession | None = No
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    late = sum(state.get("numRowsDroppedByWatermark", 0) for step in query.recentProgress for state in step["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows arrived later than the delay allows and are missing from the output; run with a longer delay")
     if output_path is not None and spark is not None:
         return spark.read.parquet(output_path)
     return None
@@ -75,31 +78,43 @@ def _windowed(spark: SparkSession, source: str, output_path: str, checkpoint: st
 
 
 def _write_posts_and_quarantine(posts_path: str, quarantine_path: str | None):
-    """A micro-batch writer for classified messages, idempotent per batch id."""
+    """A micro-batch writer for classified messages, idempotent per batch id.
+
+    Messages repeat with their seq and ts.  Each batch drops its own repeats
+    and those that earlier batches wrote, looking only at the arrival times it
+    spans, so a message may come in any order and as late as it likes.
+    """
     post_cols = ["seq", "ts", "language", "text", "tags"]
     bad_cols = ["seq", "ts", "value", "reason"]
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("output") == "posts").select(*post_cols) \
-             .write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch_id}")
+        batch = batch.distinct().persist()
+        first, last = batch.agg(F.min("ts"), F.max("ts")).first()
+
+        def write(output: str, columns: list[str], path: str) -> None:
+            rows = batch.where(F.col("output") == output).select(*columns)
+            if epoch_id > 0 and first is not None:
+                written = batch.sparkSession.read.parquet(path).where(F.col("epoch") < epoch_id)
+                rows = rows.join(written.where(F.col("ts").between(first, last)).select("seq", "ts"), ["seq", "ts"], "left_anti").select(*columns)
+            rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+
+        write("posts", post_cols, posts_path)
         if quarantine_path is not None:
-            batch.where(F.col("output") == "quarantine").select(*bad_cols) \
-                 .write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+            write("quarantine", bad_cols, quarantine_path)
         batch.unpersist()
     return write_batch
 
 
 def stream_english_posts(spark: SparkSession, source: str, output_path: str, checkpoint: str,
                          quarantine_path: str | None = None, language: str = "en",
-                         max_files: int = 1, delay: str = DEFAULT_DELAY) -> DataFrame:
+                         max_files: int = 1) -> DataFrame:
     """Append posts of one language as messages arrive; malformed ones to quarantine.
 
     The stream is read once; each micro-batch appends its posts (and
     quarantined messages) as an ``epoch=<n>`` folder, which a replayed batch
     rewrites with the same rows.
     """
-    messages = _messages(spark, source, checkpoint, max_files, delay, with_marker=False)
+    messages = read_message_stream(spark, source, max_files)
     classified = ps.classify_messages(messages, F.col("language") == F.lit(language), dedupe=False)
     _run(classified.writeStream.foreachBatch(_write_posts_and_quarantine(output_path, quarantine_path))
          .option("checkpointLocation", f"{checkpoint}/posts"))
@@ -138,7 +153,7 @@ def message_kind_counts(messages: DataFrame) -> DataFrame:
 
 def stream_posts_per_language_window(spark: SparkSession, source: str, output_path: str,
                                      checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY,
-                                     close_at_end: bool = True) -> DataFrame:
+                                     close_at_end: bool = False) -> DataFrame:
     """Posts per language and window, each window appended once when it closes."""
     return _windowed(spark, source, output_path, checkpoint, language_window_counts,
                      max_files, delay, close_at_end)
@@ -146,7 +161,7 @@ def stream_posts_per_language_window(spark: SparkSession, source: str, output_pa
 
 def stream_top_hashtag_per_window(spark: SparkSession, source: str, output_path: str,
                                   checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY,
-                                  close_at_end: bool = True) -> DataFrame:
+                                  close_at_end: bool = False) -> DataFrame:
     """The most frequent tag of each window, appended once per closed window."""
     return _windowed(spark, source, output_path, checkpoint, top_tag_per_window,
                      max_files, delay, close_at_end)
@@ -154,22 +169,21 @@ def stream_top_hashtag_per_window(spark: SparkSession, source: str, output_path:
 
 def stream_message_kinds_per_window(spark: SparkSession, source: str, output_path: str,
                                     checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY,
-                                    close_at_end: bool = True) -> DataFrame:
+                                    close_at_end: bool = False) -> DataFrame:
     """Messages per kind and window, appended once per closed window."""
     return _windowed(spark, source, output_path, checkpoint, message_kind_counts,
                      max_files, delay, close_at_end)
 
 
 def ingest_post_messages(spark: SparkSession, source: str, posts_path: str, quarantine_path: str,
-                         checkpoint: str, max_files: int = 1, delay: str = DEFAULT_DELAY) -> DataFrame:
+                         checkpoint: str, max_files: int = 1) -> DataFrame:
     """Parse arriving messages into a posts table and a quarantine table.
 
     The stream is read once: each micro-batch classifies its messages and
     writes both tables into ``epoch=<n>`` folders, which a replayed batch
-    simply rewrites with the same rows.  Seqs already written are skipped
-    through the checkpointed de-duplication state.
+    simply rewrites with the same rows.  Messages already written are skipped.
     """
-    messages = _messages(spark, source, checkpoint, max_files, delay, False)
+    messages = read_message_stream(spark, source, max_files)
     classified = ps.classify_messages(messages, dedupe=False)
     _run(classified.writeStream.foreachBatch(_write_posts_and_quarantine(posts_path, quarantine_path))
          .option("checkpointLocation", f"{checkpoint}/ingest"))

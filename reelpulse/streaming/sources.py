@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.config import allow_repeated_json_keys
 from reelpulse.schemas import MESSAGES
 
 # A marker row has no seq and a time after any real row; it advances the
@@ -19,6 +20,7 @@ END_OF_INPUT_VALUE = "{}"
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """``seq, ts, value`` rows from the Parquet files arriving in ``path``."""
+    allow_repeated_json_keys(spark)
     return (spark.readStream.schema(MESSAGES)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(path))

@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows, data_folder, duckdb_rows, spark_rows
 
 REPORTS = [
     "extract_posts", "quarantine_post_messages", "redelivered_post_messages", "english_posts",
-    "english_posts_by_keyword", "message_kinds_per_window", "repost_share_per_window", "posts_per_language_window",
+    "english_posts_by_keyword", "message_kinds_per_window", "repost_share_per_window", "posts_per_language_window", "posts_per_user_window",
     "posts_per_language_total", "language_share_per_window", "hashtag_counts_per_window",
     "top_hashtag_per_window", "top_hashtags_per_window_k", "top_hashtag_per_language_window",
     "english_top_hashtag_per_window", "hashtag_totals", "hashtag_language_counts",

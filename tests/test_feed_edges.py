@@ -1,10 +1,17 @@
 """Feed jobs on small hand-made inputs with irregular rows."""
 
 import datetime as dt
+import re
 
+from pyspark.sql import functions as F
+
+from reelpulse.config import allow_repeated_json_keys
+from reelpulse.functions.messages import malformed_reason
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
 from reelpulse.operators import posts as ps
+from reelpulse.plans import feed as feed_plans
+from tests.helpers import data_folder
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -132,3 +139,27 @@ def test_one_pass_classification_splits_posts_and_quarantine(spark, tmp_path):
     bad = plans.read_classified(spark, out, "quarantine")
     assert sorted(tuple(r) for r in posts.collect()) == sorted(tuple(r) for r in ps.extract_posts(df).collect())
     assert sorted(tuple(r) for r in bad.collect()) == sorted(tuple(r) for r in ps.quarantine_post_messages(df).collect())
+
+
+def test_only_one_complete_json_object_is_a_post(spark):
+    # Made-up messages with the reason each is refused for; None marks a post.
+    allow_repeated_json_keys(spark)
+    cases = {
+        '{"lang":"en"}': None, "{}": None, '{"text":"a","text":"b"}': None, "{'lang':'en'}": "invalid_json",
+        '{"lang":"en"} junk': "invalid_json", '{"a":1}{"b":2}': "invalid_json", '{"a":1},{"b":2}': "invalid_json",
+        '{"text":"a\nb"}': "invalid_json", "[1] junk": "invalid_json", "42 abc": "invalid_json", "[1]": "not_object",
+        "null": "not_object", " ": "blank"}
+    rows = spark.createDataFrame(list(enumerate(cases)), "seq int, value string")
+    found = rows.select("seq", malformed_reason(F.col("value"))).orderBy("seq").collect()
+    assert [row[1] for row in found] == list(cases.values())
+
+
+def test_counts_shuffle_no_text(spark):
+    plan = feed_plans.posts_per_language_window(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "HashAggregate(keys" in line]
+    assert keys and not any(re.search(r"\b(text|tags)#", line) for line in keys)
+
+
+def test_keyword_matches_every_sigma(spark):
+    posts = spark.createDataFrame([("\u039f\u0394\u039f\u03a3",), ("x",)], "text string")
+    assert ps.filter_by_keyword(posts, "\u03bf\u03b4\u03bf\u03c3").count() == 1

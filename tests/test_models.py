@@ -42,5 +42,16 @@ def test_language_identifier_beats_majority(spark):
     df = spark.createDataFrame(rows, "seq long, language string, text string, tags array<string>")
     pred = models.language_predictions(df, num_features=1 << 12)
     acc = pred.select(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
-    assert pred.count() == 1500 and acc > 0.95
-    assert pred.where(F.col("seq") > 9000).count() == 0
+    assert pred.where("seq < 9000").count() == 1500 and acc > 0.95
+    # Posts without a usable language are predicted too; those without text aren't.
+    unlabelled = pred.where("seq > 9000").collect()
+    assert {r.seq for r in unlabelled} == {9001, 9002}
+    assert all(r.label is None and r.predicted == "en" for r in unlabelled)
+
+
+def test_a_language_in_one_fold_shifts_no_label(spark):
+    # One made-up French post: the model for its fold has never seen the language.
+    rows = [(i, "en" if i % 2 else "ja", ("hello there " if i % 2 else "あいう えお ") * 3) for i in range(60)]
+    rows.append((100, "fr", "où êtes-vous"))
+    pred = models.language_predictions(spark.createDataFrame(rows, "seq long, language string, text string"), num_features=1 << 10)
+    assert pred.where("seq < 100 and label <> predicted").count() == 0

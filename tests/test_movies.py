@@ -12,7 +12,7 @@ REPORTS = [
     "movie_catalogue", "filter_movies_by_genre", "average_rating_by_genre", "top_rated_movies",
     "invalid_movie_rows", "duplicate_movie_ids", "orphan_ratings", "movie_rating_summary",
     "top_rated_per_band", "average_rating_by_every_genre", "top_rated_per_genre",
-    "genre_movie_counts", "genre_pair_counts", "rating_value_histogram",
+    "genre_movie_counts", "genre_pair_counts", "rating_value_histogram", "rating_time_histogram",
     "repeated_rating_lines", "approx_genre_rating_median", "average_rating_by_release_year",
 ]
 ORDERED = {"average_rating_by_genre", "top_rated_movies"}

@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
 from reelpulse.operators import posts as ps
@@ -44,14 +46,14 @@ def _same(a, b):
 def test_stream_window_counts_equal_table_form(spark, tmp_path):
     src = str(tmp_path / "posts")
     _write_files(spark, src, FEED_FILES)
-    out = jobs.stream_posts_per_language_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
+    out = jobs.stream_posts_per_language_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), close_at_end=True)
     assert _same(out, fw.posts_per_language_window(ps.extract_posts(_table(spark, FEED_FILES))))
 
 
 def test_stream_top_hashtag_closes_windows_without_tags(spark, tmp_path):
     src = str(tmp_path / "posts")
     _write_files(spark, src, FEED_FILES)
-    out = jobs.stream_top_hashtag_per_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
+    out = jobs.stream_top_hashtag_per_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), close_at_end=True)
     assert _same(out, fw.top_hashtag_per_window(ps.extract_posts(_table(spark, FEED_FILES))))
     assert out.count() == 2
 
@@ -85,3 +87,33 @@ def test_stream_english_posts_read_once(spark, tmp_path):
                                     quarantine_path=str(tmp_path / "q"))
     assert sorted(r.seq for r in out.collect()) == [1, 6, 7, 8]
     assert [r.seq for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [4]
+
+
+def test_overlapping_files_lose_no_message(spark, tmp_path):
+    # Four made-up collectors deliver the same stretch of time one after the other.
+    src, files = str(tmp_path / "posts"), [
+        [(100 * c + i, 60 * i, '{"lang":"en","text":"x"}' if i < 4 else "{cut") for i in range(5)] for c in range(4)]
+    _write_files(spark, src, files)
+    places = [str(tmp_path / name) for name in ("posts-out", "bad-out", "ck")]
+    assert jobs.ingest_post_messages(spark, src, *places).count() == 16
+    assert spark.read.parquet(places[1]).count() == 4
+    # A repeat and a new message that is an hour older than the rest.
+    _write_files(spark, src, [[(100, 0, '{"lang":"en","text":"x"}'), (999, -3600, '{"lang":"en","text":"old"}')]])
+    assert jobs.ingest_post_messages(spark, src, *places).count() == 17
+
+
+def test_late_rows_fail_a_windowed_job(spark, tmp_path):
+    src = str(tmp_path / "posts")
+    _write_files(spark, src, [[(i, 600 * i, '{"lang":"en"}')] for i in range(3)] + [[(9, 0, '{"lang":"en"}')]])
+    with pytest.raises(RuntimeError, match="later than the delay"):
+        jobs.stream_posts_per_language_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
+
+
+def test_a_second_run_counts_new_input(spark, tmp_path):
+    src, places = str(tmp_path / "posts"), (str(tmp_path / "out"), str(tmp_path / "ck"))
+    _write_files(spark, src, FEED_FILES)
+    jobs.stream_posts_per_language_window(spark, src, *places)
+    more = [(50, 3600, '{"lang":"fr","text":"later"}')]
+    _write_files(spark, src, [more])
+    out = jobs.stream_posts_per_language_window(spark, src, *places, close_at_end=True)
+    assert _same(out, fw.posts_per_language_window(ps.extract_posts(_table(spark, [*FEED_FILES, more]))))
