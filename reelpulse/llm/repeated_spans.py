@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm.storage import stored
 from reelpulse.llm.token_hashes import mixed, run_hashes, window_minima, word_hashes
+from reelpulse.llm.word_columns import broadcast_if_small
 
 ANCHOR_WORDS = 12
 POSITION_BITS = np.uint64(28)
@@ -129,11 +130,11 @@ def without_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text
         ).where("repeated or compare")
     )
 
-    by_text = texts.repartition("id", "tag")
-
     def with_spans(found: DataFrame, how: str) -> DataFrame:
-        lists = found.groupBy(F.col("id").alias("span_id"), F.col("tag").alias("span_tag")).agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
-        return by_text.join(lists, by_text["id"].eqNullSafe(lists["span_id"]) & (by_text["tag"] == lists["span_tag"]), how).select("id", "tag", "text", "spans")
+        lists = stored(found.groupBy(F.col("id").alias("span_id"), F.col("tag").alias("span_tag")).agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
+        same = F.col("id").eqNullSafe(F.col("span_id")) & (F.col("tag") == F.col("span_tag"))
+        # Texts are shuffled only if the lists are too many to send to every executor.
+        return texts.join(broadcast_if_small(lists, 200_000), same, how).select("id", "tag", "text", "spans")
 
     edges = stored(_compared_edges(with_spans(spans.where("compare"), "inner"), window))
     again = edges.groupBy("edge").agg(F.count("*").alias("places")).where("places > 1").select("edge")
