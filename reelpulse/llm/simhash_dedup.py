@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm.linking import link_buckets
+from reelpulse.llm.storage import stored
 from reelpulse.llm.word_simhash import with_fingerprints
 
 
@@ -44,7 +45,7 @@ def near_copies(
     close to 0. A row with a null id keeps its fingerprint and gets the smallest non-null id of its
     group. Repeated rows are all returned. The id column keeps its name.
     """
-    prints = with_fingerprints(documents, id_column, text_column, shingle_words)
+    prints = stored(with_fingerprints(documents, id_column, text_column, shingle_words))
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     keys = distinct.select(F.explode(deletion_keys(F.col("fingerprint"), max_distance)).alias("key"), F.col("fingerprint").alias("node"))
     groups = link_buckets(keys, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_distance)
