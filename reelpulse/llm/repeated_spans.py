@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.llm.storage import stored
@@ -131,7 +131,13 @@ def without_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text
     )
 
     def with_spans(found: DataFrame, how: str) -> DataFrame:
-        lists = stored(found.groupBy(F.col("id").alias("span_id"), F.col("tag").alias("span_tag")).agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
+        # Spans that touch become one, so that a copied text has a single span.
+        in_text = Window.partitionBy("id", "tag").orderBy("start")
+        end = F.col("start") + F.col("edges")
+        apart = F.coalesce(F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1)) < F.col("start"), F.lit(True))
+        numbered = found.withColumn("apart", apart.cast("int")).withColumn("number", F.sum("apart").over(in_text))
+        joined = numbered.groupBy("id", "tag", "number").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("edges"))
+        lists = stored(joined.groupBy(F.col("id").alias("span_id"), F.col("tag").alias("span_tag")).agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
         same = F.col("id").eqNullSafe(F.col("span_id")) & (F.col("tag") == F.col("span_tag"))
         # Texts are shuffled only if the lists are too many to send to every executor.
         return texts.join(broadcast_if_small(lists, 200_000), same, how).select("id", "tag", "text", "spans")
