@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm.linking import link_buckets
 from reelpulse.llm.storage import stored
-from reelpulse.llm.word_columns import PACKED_LIMIT, broadcast_if_small, hamming, majority, packed_votes, unpacked_votes
+from reelpulse.llm.word_columns import broadcast_if_small, hamming, simhash
 
 MAX_DISTANCE = 3
 BLOCKS = 5
@@ -50,20 +50,12 @@ def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str)
     line_key stands for the normalised line; place holds the document's id, a tag that tells texts
     under one id apart, and the line's number.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.hash(text_column).alias("tag"), F.col(text_column).alias("text"))
-    lines = rows.select("row", "id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("words", line_words(F.col("line")))
-    words = lines.select("row", "line_no", "id", "tag", F.xxhash64("words").alias("line_key"), F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
-    # Counts of eight bits hold 120 words; longer lines are counted in stretches and added up after.
-    stretches = words.groupBy("row", "line_no", F.floor(F.col("at") / PACKED_LIMIT).alias("stretch")).agg(
-        *[F.max(name).alias(name) for name in ("id", "tag", "line_key", "n_words")], *[F.sum(vote).alias(f"v{i}") for i, vote in enumerate(packed_votes(F.xxhash64("word")))],
-    )
-    place = F.struct("id", "tag", "line_no").alias("place")
-    votes = unpacked_votes([F.col(f"v{i}") for i in range(8)])
-    short = stretches.where(F.col("n_words") <= PACKED_LIMIT).select("line_key", majority(votes, F.col("n_words")).alias("fingerprint"), place)
-    long = stretches.where(F.col("n_words") > PACKED_LIMIT).groupBy("row", "line_no").agg(
-        *[F.max(name).alias(name) for name in ("id", "tag", "line_key", "n_words")], *[F.sum(vote).alias(f"s{i}") for i, vote in enumerate(votes)],
-    )
-    return short.union(long.select("line_key", majority([F.col(f"s{i}") for i in range(32)], F.col("n_words")).alias("fingerprint"), place))
+    rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("tag"), F.col(text_column).alias("text"))
+    lines = rows.select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
+    words = lines.select(F.struct("id", "tag", "line_no").alias("place"), line_words(F.col("line")).alias("words"))
+    # A word counts once, so that a separator all over a line doesn't decide its fingerprint.
+    hashed = words.select(F.xxhash64("words").alias("line_key"), F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word)).alias("hashes"), "place")
+    return hashed.select("line_key", simhash(F.col("hashes")).alias("fingerprint"), "place")
 
 
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_distance: int, least_similarity: float) -> DataFrame:
@@ -108,7 +100,7 @@ def without_repeated_lines(
     """Documents that keep one line of each group of equal or similar lines.
 
     Lines are equal if their lower-cased words are. Different lines link if the SimHashes of their
-    words differ in at most `max_distance` bits and their edit distance is at most
+    distinct words differ in at most `max_distance` bits and their edit distance is at most
     1 - `least_similarity` of the longer one; groups follow links. The line that stays is the one in
     the document with the smallest id, and there the first. Lines without words always stay.
 

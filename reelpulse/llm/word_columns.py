@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,37 +23,25 @@ def hamming(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
-#: Hashes that `packed_votes` can add up before a count of eight bits could run over.
-PACKED_LIMIT = 120
-
-
-def packed_votes(value: Column) -> list[Column]:
-    """Eight columns to sum over hashes: column i counts bits i, i + 8, i + 16 ... in eight bits each."""
-    return [F.shiftrightunsigned(value, i).bitwiseAND(F.lit(0x0101010101010101)) for i in range(8)]
-
-
-def unpacked_votes(packed: list[Column]) -> list[Column]:
-    """32 columns from the eight sums: column b counts bits b and b + 32 in 32 bits each."""
-    return [F.shiftrightunsigned(packed[b % 8], b // 8 * 8).bitwiseAND(F.lit(0x000000FF000000FF)) for b in range(32)]
+def simhash(hashes: Column) -> Column:
+    """The SimHash of an array of BIGINT hashes: each bit set that more than half of them have set.
 
+    Several bits are counted in one BIGINT; longer arrays need wider counts, so fewer fit in.
+    """
+    size = F.size(hashes)
 
-def majority(votes: list[Column], total: Column) -> Column:
-    """The SimHash: each bit set that more than half of `total` hashes have set."""
-    result = F.lit(0).cast("bigint")
-    for b, column in enumerate(votes):
-        low, high = column.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(column, 32)
-        top = 1 << (b + 32) if b < 31 else -(1 << 63)
-        for count, bit in ((low, 1 << b), (high, top)):
-            result = result.bitwiseOR(F.when(count * 2 > total, F.lit(bit).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
-    return result
+    def counted(width: int) -> Column:
+        ones, top = sum(1 << low for low in range(0, 64, width)), width - 2
+        # Counts start where one more than half of the hashes carries them to bit `top`; the sign stays free.
+        start = ((1 << top) - 1 - F.floor(size / 2)) * F.lit(ones)
 
+        def bits(low: int) -> Column:
+            total = F.aggregate(hashes, start, lambda total, x: total + F.shiftrightunsigned(x, low).bitwiseAND(F.lit(ones)))
+            return F.shiftleft(F.shiftrightunsigned(total, top).bitwiseAND(F.lit(ones)), low)
 
-def simhash(hashes: Column) -> Column:
-    """The SimHash of an array of BIGINT hashes, for arrays that are few or short."""
-    def votes(bit: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, x: total + F.shiftrightunsigned(x, bit).bitwiseAND(F.lit(0x0000000100000001)))
+        return reduce(Column.bitwiseOR, map(bits, range(width)))
 
-    return majority([votes(bit) for bit in range(32)], F.size(hashes))
+    return F.when(size < 1 << 6, counted(8)).when(size < 1 << 14, counted(16)).otherwise(counted(32))
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:

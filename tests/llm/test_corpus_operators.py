@@ -10,9 +10,11 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelpulse.llm import decontamination, fuzzy_lines, language_codes, license_scan, piece_codec, quality_model, repeated_spans, simhash_dedup, url_filter, winnowing
+from reelpulse.llm.word_columns import simhash
 
 SCHEMA = "doc_id bigint, text string, lang string, id string, row int, tag string, key int, node int"
 
@@ -277,14 +279,28 @@ def test_lines_keep_one_of_each_group(spark, documents, texts, empty):
     assert fuzzy_lines.without_repeated_lines(empty).count() == 0
 
 
-def test_line_fingerprints_count_every_word(spark):
+def test_line_fingerprints_count_every_word_once(spark):
     rng = random.Random(6)
     lines = [" ".join(words(rng, n)) for n in (1, 7, 119, 120, 121, 400, 3000)] + ["same " * 500]
     table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
     found = {row.place.line_no: row.fingerprint for row in fuzzy_lines.fingerprinted_lines(table, "doc_id", "text").collect()}
     for number, line in enumerate(lines):
-        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in line.split()]
+        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())]
         expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
         assert found[number] % (1 << 64) == expected
 
 
+
+
+def test_simhash_sets_the_bits_that_most_hashes_have(spark):
+    values = random.Random(3)
+    arrays = [[values.getrandbits(64) - (1 << 63) for _ in range(size)] for size in (0, 1, 2, 3, 63, 64, 700, 16383, 16384)]
+    found = spark.createDataFrame([(a,) for a in arrays], "hashes array<bigint>").select(simhash(F.col("hashes"))).collect()
+    expected = [sum(1 << bit for bit in range(64) if 2 * sum(x >> bit & 1 for x in a) > len(a)) for a in arrays]
+    assert [row[0] % (1 << 64) for row in found] == expected
+
+
+def test_separators_do_not_make_lines_similar(spark):
+    rows = [(1, "red | blue | green | grey | pink"), (2, "one | two | three | four | five"), (3, "one  | two | three | four | five")]
+    found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {row.doc_id: row.n_removed for row in found} == {1: 0, 2: 0, 3: 1}
