@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,17 @@ from reelpulse.llm.linking import link_buckets
 from reelpulse.llm.storage import stored
 from reelpulse.llm.word_columns import broadcast_if_small, hamming, simhash
 
-MAX_DISTANCE = 3
-BLOCKS = 5
+#: Lines with a fifth of their words replaced differ in 13 bits on average, unrelated lines in 32.
+MAX_DISTANCE = 24
 LEAST_SIMILARITY = 0.8
+#: So many runs of a line, those with the lowest hashes, are looked up in other lines.
+SKETCH = 8
+#: Lines below this length are also looked up by runs of characters, since one typo changes much of them.
+SHORT_LINE = 64
+CHARACTER_RUN = 5
+#: Below this length shorter runs are looked up too.
+TINY_LINE = 20
+TINY_RUN = 3
 
 
 def line_words(line: Column) -> Column:
@@ -21,18 +27,28 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def block_keys(fingerprint: Column, blocks: int = BLOCKS, max_distance: int = MAX_DISTANCE) -> Column:
-    """One key for each choice of blocks - max_distance blocks.
+def lowest(hashes: Column) -> Column:
+    """The SKETCH lowest values of an array; similar arrays very likely share one of theirs."""
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
 
-    Bits in which a close pair differs fall into at most `max_distance` blocks, so the pair agrees in
-    all others and shares the key of that choice.
-    """
-    bounds = [64 * i // blocks for i in range(blocks + 1)]
-    keys = []
-    for number, chosen in enumerate(combinations(range(blocks), blocks - max_distance)):
-        mask = sum((1 << bounds[i + 1]) - (1 << bounds[i]) for i in chosen)
-        keys.append(F.xxhash64(F.lit(number), fingerprint.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))))
-    return F.array(*keys)
+
+def word_runs(hashes: Column) -> Column:
+    """One hash for each run of three words, and for the last two; a single word is its own run."""
+    following = lambda values: F.slice(values, 2, F.size(hashes))
+    pairs = F.zip_with(hashes, following(hashes), lambda word, after: F.xxhash64(word, after))
+    runs = F.zip_with(hashes, following(pairs), lambda word, after: F.xxhash64(word, after))
+    return F.slice(runs, 1, F.greatest(F.size(hashes) - 1, F.lit(1)))
+
+
+def character_runs(line: Column, size: int) -> Column:
+    """One hash for each run of `size` characters; a shorter line is its own run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(line) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, F.lit(size))))
+
+
+def allowed_edits(a: Column, b: Column, least_similarity: float) -> Column:
+    """The largest edit distance at which two texts are still similar."""
+    return F.floor(F.greatest(F.length(a), F.length(b)) * (1 - least_similarity) + 1e-9).cast("int")
 
 
 def common_start(a: Column, b: Column) -> Column:
@@ -45,26 +61,39 @@ def common_start(a: Column, b: Column) -> Column:
 
 
 def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(line_key, fingerprint, place) of every line that has a word.
+    """(line_key, fingerprint, keys, short, place) of every line that has a word.
 
-    line_key stands for the normalised line; place holds the document's id, a tag that tells texts
-    under one id apart, and the line's number.
+    line_key stands for the normalised line; similar lines very likely share one of their keys; short
+    is the lower-cased line if it is a short one; place holds the document's id, a tag that tells
+    texts under one id apart, and the line's number.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("tag"), F.col(text_column).alias("text"))
     lines = rows.select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
-    words = lines.select(F.struct("id", "tag", "line_no").alias("place"), line_words(F.col("line")).alias("words"))
+    short = F.when(F.length("line") < SHORT_LINE, F.lower("line")).alias("short")
+    words = lines.select(F.struct("id", "tag", "line_no").alias("place"), short, line_words(F.col("line")).alias("words"))
+    hashed = words.select(F.xxhash64("words").alias("line_key"), F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"), "short", "place")
+    by_words = lowest(word_runs(F.col("hashes")))
+    by_characters = F.concat(by_words, lowest(character_runs(F.col("short"), CHARACTER_RUN)))
+    by_all = F.concat(by_characters, lowest(character_runs(F.col("short"), TINY_RUN)))
+    keys = F.when(F.col("short").isNull(), by_words).when(F.length("short") < TINY_LINE, by_all).otherwise(by_characters)
     # A word counts once, so that a separator all over a line doesn't decide its fingerprint.
-    hashed = words.select(F.xxhash64("words").alias("line_key"), F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word)).alias("hashes"), "place")
-    return hashed.select("line_key", simhash(F.col("hashes")).alias("fingerprint"), "place")
+    return hashed.select("line_key", simhash(F.array_distinct("hashes")).alias("fingerprint"), keys.alias("keys"), "short", "place")
 
 
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_distance: int, least_similarity: float) -> DataFrame:
     """The places of all lines that aren't the first of their group."""
     lines = stored(fingerprinted_lines(documents, id_column, text_column))
-    distinct = lines.groupBy("line_key").agg(F.min("fingerprint").alias("fingerprint"), F.min("place").alias("first"), F.count("*").alias("copies"))
-    distinct = stored(distinct)
-    marks = distinct.select(F.col("line_key").alias("node"), F.col("fingerprint").alias("mark"))
-    keys = marks.select(F.explode(block_keys(F.col("mark"), max_distance=max_distance)).alias("key"), "node")
+    first = F.min(F.struct("place", "fingerprint", "keys", "short")).alias("line")
+    distinct = lines.groupBy("line_key").agg(first, F.count("*").alias("copies"))
+    distinct = stored(distinct.select("line_key", "line.fingerprint", "line.keys", "line.short", F.col("line.place").alias("first"), "copies"))
+    marks = distinct.select(F.col("line_key").alias("node"), F.struct("fingerprint", "short").alias("mark"))
+    keys = distinct.select(F.explode("keys").alias("key"), F.col("line_key").alias("node")).distinct()
+    lines = lines.select("line_key", "place")
+
+    def near(a: Column, b: Column) -> Column:
+        close = hamming(a["fingerprint"], b["fingerprint"]) <= max_distance
+        edits = F.call_function("levenshtein", a["short"], b["short"], allowed_edits(a["short"], b["short"], least_similarity))
+        return F.coalesce(edits >= 0, close)
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs)
@@ -75,15 +104,15 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_d
         found = read.select("line_key", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("line")).dropDuplicates(["line_key"])
         for end in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line_key").alias(end), F.col("line").alias(f"line_{end}")), end)
-        length = F.greatest(F.length("line_a"), F.length("line_b"))
-        allowed = F.floor(length * (1 - least_similarity) + 1e-9).cast("int")
+        allowed = allowed_edits(F.col("line_a"), F.col("line_b"), least_similarity)
+        pairs = pairs.where(F.abs(F.length("line_a") - F.length("line_b")) <= allowed)
         # Equal beginnings and ends don't add to the distance.
         pairs = pairs.withColumn("start", common_start(F.col("line_a"), F.col("line_b"))).withColumn("end", common_start(F.reverse("line_a"), F.reverse("line_b")))
         rest = F.least(F.length("line_a"), F.length("line_b")) - F.col("start")
         left, right = (F.substring(line, F.col("start") + 1, F.length(line) - F.col("start") - F.least("end", rest)) for line in ("line_a", "line_b"))
         return pairs.where(F.call_function("levenshtein", left, right, allowed) >= 0).select("a", "b")
 
-    groups = link_buckets(keys, lambda a, b: hamming(a, b) <= max_distance, marks, similar)
+    groups = link_buckets(keys, near, marks, similar)
     placed = distinct.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left").where("copies > 1 or group is not null")
     placed = stored(placed.select("line_key", "first", F.coalesce("group", "line_key").alias("group")))
     heads = placed.join(placed.groupBy("group").agg(F.min("first").alias("head")), "group").select("line_key", "head")
@@ -99,9 +128,11 @@ def without_repeated_lines(
 ) -> DataFrame:
     """Documents that keep one line of each group of equal or similar lines.
 
-    Lines are equal if their lower-cased words are. Different lines link if the SimHashes of their
-    distinct words differ in at most `max_distance` bits and their edit distance is at most
-    1 - `least_similarity` of the longer one; groups follow links. The line that stays is the one in
+    Lines are equal if their lower-cased words are. Different lines link if their edit distance is at
+    most 1 - `least_similarity` of the longer one; groups follow links. Pairs to compare are those
+    that share one of a few word runs (short lines: or character runs) and, unless both are short,
+    whose SimHashes of distinct words differ in at most `max_distance` bits. Lines with edits in
+    nearly all of their words can be missed. The line that stays is the one in
     the document with the smallest id, and there the first. Lines without words always stay.
 
     All rows stay, also those that lose all their lines. n_lines and n_removed are added (replacing

@@ -304,3 +304,22 @@ def test_separators_do_not_make_lines_similar(spark):
     rows = [(1, "red | blue | green | grey | pink"), (2, "one | two | three | four | five"), (3, "one  | two | three | four | five")]
     found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert {row.doc_id: row.n_removed for row in found} == {1: 0, 2: 0, 3: 1}
+
+
+def test_lines_with_edits_equal_all_pairs(spark):
+    rng = random.Random(8)
+    lines = ["the end.", "then end.", "see you", "made-up line of few words", "mado-up lime of few words"]
+    for count in range(8, 51, 3):
+        line = words(rng, count, 10**6)
+        lines.append(" ".join(line))
+        line[rng.randrange(count)] = "edited"
+        lines.append(" ".join(line))
+        for place in rng.sample(range(count), count // 6):
+            line[place] = "change"
+        lines.append(" ".join(line))
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    a, b = table.toDF("a", "text_a"), table.toDF("b", "text_b")
+    allowed = F.greatest(F.length("text_a"), F.length("text_b")) * 0.2
+    similar = a.join(b, F.col("a") < F.col("b")).where(F.levenshtein("text_a", "text_b") <= allowed).select("b").distinct()
+    found = fuzzy_lines.without_repeated_lines(table).where("n_removed > 0")
+    assert {row.doc_id for row in found.collect()} == {row.b for row in similar.collect()}
