@@ -64,7 +64,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFram
     verdict is that of the longest fitting rule, else the trees': `block` if block_score reaches
     0.5. The trees learn from `labelled` (address column, verdict), by default from the pages that a
     rule decides. Their suffix statistics are the smoothed share of blocked addresses and the number
-    of addresses per last host label. If the labelled addresses have only one verdict it holds for
+    of addresses per last host label, over all labelled addresses. If the labelled addresses have only one verdict it holds for
     all other pages, and without any labelled address those are allowed. All columns and rows are
     kept; columns of the same names are replaced.
     """
@@ -75,13 +75,14 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFram
         known = found.where(F.col("_ruled").isNotNull()).select(F.col(url_column).alias("url"), "host", "path", F.col("_ruled").alias("verdict"))
     else:
         known = with_host_and_path(labelled.select(F.col(url_column).alias("url"), "verdict"))
-    known = known.withColumn("label", (F.col("verdict") == "block").cast("double")).orderBy(F.xxhash64("url"), "url").limit(fit_rows)
-    known = with_lexical_features(known).persist()
+    known = known.withColumn("label", (F.col("verdict") == "block").cast("double"))
+    by_suffix = known.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
+    suffixes = by_suffix.agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen"))
+    known = with_lexical_features(known.orderBy(F.xxhash64("url"), "url").limit(fit_rows)).persist()
     seen = {x["label"]: x["count"] for x in known.groupBy("label").count().collect()}
     if len(seen) < 2:
         return found.withColumn("verdict", F.coalesce("_ruled", F.lit("block" if 1.0 in seen else "allow"))).withColumn("block_score", F.lit(float(1.0 in seen))).drop("_ruled")
 
-    suffixes = known.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen"))
     with_suffixes = lambda rows: rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
     assembler = VectorAssembler(inputCols=[f"_{name}" for name in FEATURES], outputCol="_features")
     named = lambda rows: rows.withColumnsRenamed({name: f"_{name}" for name in FEATURES})

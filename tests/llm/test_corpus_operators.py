@@ -207,6 +207,14 @@ def test_url_rules_and_trees(spark):
     assert [row.verdict for row in url_filter.judge(rest, [], spark.createDataFrame(known, "url string, verdict string")).collect()] == ["block", "allow"]
 
 
+def test_suffixes_count_over_all_labelled_addresses(spark):
+    # Made-up labels: half of the suffixes are blocked, and the trees see few of them.
+    known = [(f"http://site.s{i}/{page}", "block" if i % 2 else "allow") for i in range(200) for page in range(2)]
+    rest = spark.createDataFrame([(i, f"http://site.s{i}/2") for i in range(100, 200)], "page int, url string")
+    found = url_filter.judge(rest, [], spark.createDataFrame(known, "url string, verdict string"), fit_rows=80).collect()
+    assert all(row.verdict == ("block" if row.page % 2 else "allow") for row in found)
+
+
 @pytest.mark.parametrize("odd", ["", " ", "  a", "a  b   c", "\n a", " \n", "日本語 テスト", "a▁b ▁", "\x00a", "<s> </s> <0x41>", "😀😀 é́", "the" * 300, "x " * 40, " " * 70])
 def test_pieces_equal_the_library(odd):
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
