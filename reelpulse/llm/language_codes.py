@@ -25,6 +25,9 @@ LETTERS_AT_ONCE = 1 << 16
 CERTAIN = 8.0
 #: Below this lead over the second language a text is ambiguous.
 LEAST_LEAD = 0.05
+#: Above this loss to the nearest codeword a text of at least LEAST_LETTERS letters is in no learned language.
+MOST_LOSS = 0.2
+LEAST_LETTERS = 200
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -68,12 +71,23 @@ class LanguageCodes:
             seen = True
         return np.tanh(total / CERTAIN) if seen else None
 
+    def losses(self, bits: np.ndarray) -> np.ndarray:
+        """How far the answers lie from each language's codeword: 0 if all agree, 1 if none says anything."""
+        return (np.maximum(0, 1 - self.words * bits) * self.trust).sum(axis=1) / max(self.trust.sum(), 1e-9)
+
+    def rejects(self, text: str | None) -> bool:
+        """Whether a text has no letter, or many letters and an answer far from every codeword."""
+        bits = self.bits(text)
+        if bits is None:
+            return True
+        return bool(self.losses(bits).min() > MOST_LOSS) and sum(map(len, LETTERS.findall(text))) >= LEAST_LETTERS
+
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, ambiguous)."""
         bits = self.bits(text)
         if bits is None or not self.languages:
             return UNDETERMINED, 0.0, True
-        loss = (np.maximum(0, 1 - self.words * bits) * self.trust).sum(axis=1) / max(self.trust.sum(), 1e-9)
+        loss = self.losses(bits)
         near = np.exp(-4 * (loss - loss.min()))
         order = np.argsort(loss, kind="stable")
         lead = 1.0 if len(order) == 1 else loss[order[1]] - loss[order[0]]
@@ -147,11 +161,17 @@ def predict(documents: DataFrame, model: LanguageCodes, id_column: str = "doc_id
 
 
 def with_known_language(documents: DataFrame, model: LanguageCodes, text_column: str = "text") -> DataFrame:
-    """The documents, all columns kept, whose language isn't `und`."""
+    """The documents, all columns kept, that can be in one of the model's languages.
+
+    Texts without a letter go, and long ones that fit no language; short ones say too little to be
+    rejected. A model that has learned no language can't tell, so all documents stay.
+    """
+    if not model.languages:
+        return documents
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [model.predict(text.as_py())[0] != UNDETERMINED for text in batch.column(batch.schema.get_field_index(text_column))]
+            known = [not model.rejects(text.as_py()) for text in batch.column(batch.schema.get_field_index(text_column))]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -151,6 +151,20 @@ def test_language_codes_on_held_out_texts(spark, documents, empty):
     assert language_codes.predict(empty, model).count() == 0
 
 
+def test_documents_stay_unless_they_fit_no_language(spark):
+    rng = random.Random(4)
+    # Made-up languages, and made-up texts in letters that none of them uses.
+    syllables = {"aa": ["the", "ing", "tion"], "bb": ["sch", "ung", "keit"], "cc": ["eau", "ment", "que"], "dd": ["ción", "mente", "rr"]}
+    made = [(i, " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(60)), lang) for i, lang in enumerate(sorted(syllables) * 30)]
+    foreign = [(1000 + i, "".join(rng.choices("αβγδεζηθικλμνξοπρστυφχψω ", k=900)), None) for i in range(40)]
+    table = spark.createDataFrame([*made, *foreign], "doc_id bigint, text string, lang string")
+    kept = {row.doc_id for row in language_codes.with_known_language(table, language_codes.fit(table.where("doc_id % 7 <> 1"))).collect()}
+    assert {i for i, *_ in made} <= kept
+    assert sum(i in kept for i, *_ in foreign) < 20
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert language_codes.with_known_language(unlabelled, language_codes.fit(unlabelled)).count() == table.count()
+
+
 def test_quality_model_separates_held_out_texts(spark, documents, empty):
     rng = random.Random(2)
     good = [" ".join(words(rng, 60)).capitalize() + "." for _ in range(300)]
