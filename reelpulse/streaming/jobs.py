@@ -21,16 +21,26 @@ from reelpulse.streaming.sources import is_real, make_folder, read_message_strea
 
 DEFAULT_DELAY = "1 minute"
 WINDOW = "30 seconds"
+REPORT_SECONDS = 0.5
 
 
 def _run(writer, output_path: str | None = None, spark: SparkSession | None = None) -> DataFrame | None:
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    # A query remembers only its latest reports, so they are read while it runs.
+    late_rows: dict[int, int] = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(REPORT_SECONDS)
+        for step in query.recentProgress:
+            late = sum(state.get("numRowsDroppedByWatermark", 0) for state in step["stateOperators"])
+            late_rows[step["batchId"]] = max(late, late_rows.get(step["batchId"], 0))
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    late = sum(state.get("numRowsDroppedByWatermark", 0) for step in query.recentProgress for state in step["stateOperators"])
+    late = sum(late_rows.values())
     if late:
         raise RuntimeError(f"{late} rows arrived later than the delay allows and are missing from the output; run with a longer delay")
+    if late_rows and len(late_rows) <= max(late_rows) - min(late_rows):
+        raise RuntimeError("reports of some micro-batches were lost, so rows may be missing from the output; raise spark.sql.streaming.numRecentProgressUpdates")
     if output_path is not None and spark is not None:
         return spark.read.parquet(output_path)
     return None

@@ -109,6 +109,19 @@ def test_late_rows_fail_a_windowed_job(spark, tmp_path):
         jobs.stream_posts_per_language_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
 
 
+def test_late_rows_count_in_every_micro_batch(spark, tmp_path):
+    src = str(tmp_path / "posts")
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    _write_files(spark, src, [[(i, 600 * i, '{"lang":"en"}')] for i in range(3)] + [[(9, 0, '{"lang":"en"}')]])
+    _write_files(spark, src, [[(i, 600 * i, '{"lang":"en"}')] for i in range(10, 18)])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 6)
+    try:
+        with pytest.raises(RuntimeError, match="later than the delay"):
+            jobs.stream_posts_per_language_window(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+
+
 def test_a_second_run_counts_new_input(spark, tmp_path):
     src, places = str(tmp_path / "posts"), (str(tmp_path / "out"), str(tmp_path / "ck"))
     _write_files(spark, src, FEED_FILES)
