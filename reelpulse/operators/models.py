@@ -25,21 +25,41 @@ def fold_of(folds: int, *cols: Column) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(folds)).cast("int")
 
 
+def numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct values of a column with numbers from 0 without gaps, in the values' order.
+
+    Sorted partitions are counted first, so no task sees all values.  The table is checkpointed, so
+    the numbers stay the same.
+    """
+    placed = (rows.select(column).distinct().orderBy(column)
+              .select(column, F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")).checkpoint())
+    sizes = placed.groupBy("part").agg(F.count("*").alias("size"), F.min("place").alias("first")).orderBy("part").collect()
+    starts, total = [], 0
+    for part in sizes:
+        starts.append((part["part"], total - part["first"]))
+        total += part["size"]
+    shifts = rows.sparkSession.createDataFrame(starts, "part int, shift bigint")
+    return placed.join(F.broadcast(shifts), "part").select(column, (F.col("place") + F.col("shift")).cast("int").alias(number))
+
+
 def rating_predictions(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
                        reg: float = 0.1, folds: int = DEFAULT_FOLDS) -> DataFrame:
     """A prediction for every rating row whose rater is identified.
 
-    Raters are identified by decimal-digit ``user_id`` values; other rows are
-    neither trained on nor predicted.  Each fold is predicted by an ALS model
-    fitted on the other folds; a pair whose user or movie that model never saw
+    Raters are identified by decimal-digit ``user_id`` values of any length; other
+    rows and those without a movie are neither trained on nor predicted.  Each
+    fold is predicted by an ALS model fitted on the other folds; a pair whose user or movie that model never saw
     gets the movie's mean over those folds, else their overall mean, so no
     row is dropped.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    rows = (ratings.where(F.col("user_id").rlike("^[0-9]{1,9}$"))
-            .select("user_id", F.col("user_id").cast("int").alias("user"),
-                    "movie_id", F.col("movie_id").cast("int").alias("item"), "rating", "rated_at")
-            .withColumn("fold", fold_of(folds, "user_id", "movie_id")))
+    known = ratings.where(F.col("user_id").rlike(r"^[0-9]+\z"))
+    # Ids that differ only in leading zeros are one rater.
+    known = known.withColumn("rater", F.regexp_replace("user_id", "^0+(?=[0-9])", ""))
+    # ALS takes integers only, so ids of any size are numbered.
+    rows = (known.join(numbered(known, "rater", "user"), "rater").join(numbered(known, "movie_id", "item"), "movie_id")
+            .select("user_id", "user", "movie_id", "item", "rating", "rated_at")
+            .withColumn("fold", fold_of(folds, "user_id", "movie_id")).checkpoint())
     parts = []
     for fold in range(folds):
         train = rows.where(F.col("fold") != fold)

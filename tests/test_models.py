@@ -28,6 +28,16 @@ def test_factorisation_beats_the_mean(spark):
     assert got[0] < 0.8 * got[1]
 
 
+def test_ids_of_any_length_are_predicted(spark):
+    # Made-up ratings: every second rater likes odd movies only.
+    far = 10**12
+    rows = [(str(far * 10**10 + u), far + i, 5.0 if (u + i) % 2 else 1.0, None) for u in range(30) for i in range(30)]
+    df = spark.createDataFrame(rows, "user_id string, movie_id bigint, rating double, rated_at string")
+    pred = models.rating_predictions(df, rank=2)
+    assert pred.count() == len(rows)
+    assert pred.where(F.abs(F.col("prediction") - F.col("rating")) > 1).count() == 0
+
+
 def test_language_identifier_beats_majority(spark):
     # Made-up posts in three scripts; labels written in odd forms on purpose.
     rng = random.Random(5)
