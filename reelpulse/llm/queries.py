@@ -12,10 +12,13 @@ from reelpulse.llm import (
     fuzzy_lines,
     language_codes,
     license_scan,
+    periodic_runs,
     piece_codec,
     quality_model,
     repeated_spans,
     simhash_dedup,
+    source_mix,
+    spelling_groups,
     url_filter,
     winnowing,
 )
@@ -107,3 +110,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def line_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with one occurrence left of each group of equal or similar lines."""
     return fuzzy_lines.without_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of sources takes, copies included."""
+    drawn = source_mix.draw(read(spark, folder, "documents"))
+    each = drawn.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    return each.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the longest one, and digests of the runs and of the text without them."""
+    found = periodic_runs.without_repetitions(documents.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], (-run["start"]).alias("early"), (-run["period"]).alias("short"))))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    rows = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"), F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).alias("lines"), "collapsed_text")
+    length, start, period = F.col("longest.length"), -F.col("longest.early"), -F.col("longest.short")
+    return rows.select(
+        "doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        digest("lines").alias("runs_sha256"), digest("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def spelling_report(documents: DataFrame) -> DataFrame:
+    """Every common word of the documents with its form, root and number of near words."""
+    return spelling_groups.group_spellings(spelling_groups.count_words(documents))
