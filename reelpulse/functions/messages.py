@@ -6,75 +6,85 @@ malformed and carries a reason: ``blank`` (empty or white space only),
 null) or ``invalid_json`` (unparsable or cut off).
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.schemas import POST_FIELDS
 
+def with_parsed(messages: DataFrame) -> DataFrame:
+    """Messages with ``parsed``: their text as the only element of a JSON array, null if unparsable.
 
-def strict_json(value: Column) -> Column:
-    """``OBJECT``, another type name, or null when the text is not one complete JSON value.
-
-    The text is parsed as the only element of an array, so that nothing may
-    follow the value.  Repeated keys need ``config.allow_repeated_json_keys``.
+    Inside an array nothing may follow the value.  All functions below read
+    this column, so a message is parsed once.  Repeated keys need
+    ``config.allow_repeated_json_keys``.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    only = F.try_variant_get(listed, "$[0]", "variant")
-    more = F.try_variant_get(listed, "$[1]", "variant")
-    return F.when(more.isNull(), F.regexp_extract(F.schema_of_variant(only), "^[A-Z]+", 0))
+    return messages.withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))
 
 
-def object_keys(value: Column) -> Column:
-    """Top-level keys, or null when the text is not one JSON object."""
-    return F.when(strict_json(value) == "OBJECT", F.json_object_keys(value))
+def field(name: str) -> Column:
+    """A top-level field as a variant; null when it is missing, a variant null when it is JSON null."""
+    return F.try_variant_get("parsed", f"$[0].{name}", "variant")
 
 
-def malformed_reason(value: Column) -> Column:
-    """Why a message is not a JSON object, or null when it is one."""
-    is_blank = value.rlike(r"^\s*$")
-    found = strict_json(value)
-    return (F.when(is_blank, F.lit("blank"))
-            .when(found == "OBJECT", F.lit(None).cast("string"))
-            .when(found.isNotNull(), F.lit("not_object"))
-            .otherwise(F.lit("invalid_json")))
+def is_object() -> Column:
+    """Whether a parsed message is exactly one JSON object."""
+    single = F.col("parsed").isNotNull() & F.try_variant_get("parsed", "$[1]", "variant").isNull()
+    return F.coalesce(single & F.col("value").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
-def message_kind(value: Column) -> Column:
-    """``malformed``, ``delete``, ``limit``, ``post`` or ``other``."""
-    keys = object_keys(value)
+def json_objects(messages: DataFrame) -> DataFrame:
+    """Messages that are one JSON object, with ``parsed``.
+
+    Rows are kept by expanding a list of one or no element: Spark would move
+    a filter below the parsing and parse every message again for it.
+    """
+    return (with_parsed(messages)
+            .select("*", F.explode(F.when(is_object(), F.array(F.lit(True)))).alias("kept"))
+            .drop("kept"))
+
+
+def malformed_reason() -> Column:
+    """Why a parsed message is not a JSON object, or null when it is one."""
+    single = F.try_variant_get("parsed", "$[0]", "variant").isNotNull() & F.try_variant_get("parsed", "$[1]", "variant").isNull()
+    return (F.when(is_object(), F.lit(None).cast("string"))
+            .when(F.col("value").rlike(r"^\s*$"), F.lit("blank"))
+            .when(single, F.lit("not_object"))
+            .otherwise(F.lit("invalid_json")))
 
-    def has(name: str) -> Column:
-        return F.array_contains(keys, name)
 
-    return (F.when(keys.isNull(), F.lit("malformed"))
-            .when(has("delete"), F.lit("delete"))
-            .when(has("limit"), F.lit("limit"))
-            .when(has("text") | has("lang") | has("entities"), F.lit("post"))
+def message_kind() -> Column:
+    """``malformed``, ``delete``, ``limit``, ``post`` or ``other`` for a parsed message."""
+    return (F.when(~is_object(), F.lit("malformed"))
+            .when(field("delete").isNotNull(), F.lit("delete"))
+            .when(field("limit").isNotNull(), F.lit("limit"))
+            .when(field("text").isNotNull() | field("lang").isNotNull() | field("entities").isNotNull(), F.lit("post"))
             .otherwise(F.lit("other")))
 
 
-def post_fields(value: Column) -> Column:
-    """The top-level fields the jobs read, parsed with a fixed schema."""
-    return F.from_json(value, POST_FIELDS)
+def string_field(path: str) -> Column:
+    """The string at a path below the message, or null when it is missing or of another type."""
+    typed = F.schema_of_variant(field(path)) == "STRING"
+    return F.when(typed, F.try_variant_get("parsed", f"$[0].{path}", "string"))
 
 
-def text_field(field: Column) -> Column:
-    """A string field as is; a number or object as its JSON text; else ''."""
-    return F.coalesce(field, F.lit(""))
+def text_field(name: str) -> Column:
+    """A string field as is and a number or boolean as its JSON text; '' for anything else."""
+    text = F.try_variant_get("parsed", f"$[0].{name}", "string")
+    nested = text.rlike(r"^[\[{]") & F.schema_of_variant(field(name)).rlike("^(OBJECT|ARRAY)")
+    return F.when(nested, F.lit("")).otherwise(F.coalesce(text, F.lit("")))
 
 
-def hashtag_texts(hashtags: Column) -> Column:
-    """``hashtags[*].text`` in order, repeats kept.
+def hashtag_texts() -> Column:
+    """``entities.hashtags[*].text`` in order, repeats kept.
 
-    ``hashtags`` is the parsed ``entities.hashtags`` array of VARIANT
-    elements.  Elements whose ``text`` is missing or not a string are
-    skipped; a missing or null array gives an empty list.
+    Elements whose ``text`` is missing or not a string are skipped; a missing
+    or null list gives an empty one.
     """
     def text_of(tag: Column) -> Column:
-        raw = F.variant_get(tag, "$.text", "variant")
-        return F.when(F.schema_of_variant(raw) == "STRING", F.variant_get(tag, "$.text", "string"))
+        raw = F.try_variant_get(tag, "$.text", "variant")
+        return F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(tag, "$.text", "string"))
 
-    texts = F.filter(F.transform(hashtags, text_of), lambda t: t.isNotNull())
+    tags = F.try_variant_get("parsed", "$[0].entities.hashtags", "array<variant>")
+    texts = F.filter(F.transform(tags, text_of), lambda text: text.isNotNull())
     return F.coalesce(texts, F.array().cast("array<string>"))
 
 

@@ -26,12 +26,9 @@ def posts_with_creation_time(messages: DataFrame) -> DataFrame:
     Repeated deliveries of a message are still present; ``mark_late`` drops
     them where they meet anyway.
     """
-    fields = F.from_json(F.col("value"), "lang STRING, created_at STRING")
-    return (messages.where(msg.object_keys(F.col("value")).isNotNull())
-            .select("seq", "ts", fields.alias("j"))
-            .select("seq", "ts", msg.text_field(F.col("j.lang")).alias("language"),
-                    msg.created_at_time(F.col("j.created_at")).alias("created"))
-            .where(F.col("created").isNotNull()))
+    created = msg.created_at_time(msg.text_field("created_at"))
+    return msg.json_objects(messages).select(
+        "seq", "ts", msg.text_field("lang").alias("language"), F.explode(F.array_compact(F.array(created))).alias("created"))
 
 
 def mark_late(posts: DataFrame, lateness: str = "10 minutes",

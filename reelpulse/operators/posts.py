@@ -18,13 +18,9 @@ from reelpulse.functions.windows import DEFAULT_WINDOW, window_end
 
 def parse_posts(messages: DataFrame) -> DataFrame:
     """One post per JSON-object message row, repeats not yet removed."""
-    fields = msg.post_fields(F.col("value"))
-    return (messages.where(msg.object_keys(F.col("value")).isNotNull())
-            .select("seq", "ts", fields.alias("j"))
-            .select("seq", "ts",
-                    msg.text_field(F.col("j.lang")).alias("language"),
-                    msg.text_field(F.col("j.text")).alias("text"),
-                    msg.hashtag_texts(F.col("j.entities.hashtags")).alias("tags")))
+    return msg.json_objects(messages).select(
+        "seq", "ts", msg.text_field("lang").alias("language"), msg.text_field("text").alias("text"),
+        msg.hashtag_texts().alias("tags"))
 
 
 def extract_posts(messages: DataFrame, where: Column | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
@@ -54,17 +50,14 @@ def classify_messages(messages: DataFrame, keep_post: Column | None = None,
     drops posts (not quarantined rows) before repeats are removed.  Streams,
     which drop repeats under their watermark, pass ``dedupe=False``.
     """
-    keys = msg.object_keys(F.col("value"))
-    first = messages.select("seq", "ts", "value", keys.isNotNull().alias("is_object"),
-                            F.when(keys.isNotNull(), msg.post_fields(F.col("value"))).alias("j"))
-    rows = first.select(
-        "seq", "ts",
-        F.when(F.col("is_object"), F.lit("posts")).otherwise(F.lit("quarantine")).alias("output"),
-        F.when(F.col("is_object"), msg.text_field(F.col("j.lang"))).alias("language"),
-        F.when(F.col("is_object"), msg.text_field(F.col("j.text"))).alias("text"),
-        F.when(F.col("is_object"), msg.hashtag_texts(F.col("j.entities.hashtags"))).alias("tags"),
-        F.when(~F.col("is_object"), F.col("value")).alias("value"),
-        F.when(~F.col("is_object"), msg.malformed_reason(F.col("value"))).alias("reason"))
+    post = msg.is_object()
+    fields = F.struct(
+        F.when(post, F.lit("posts")).otherwise(F.lit("quarantine")).alias("output"),
+        F.when(post, msg.text_field("lang")).alias("language"), F.when(post, msg.text_field("text")).alias("text"),
+        F.when(post, msg.hashtag_texts()).alias("tags"), F.when(~post, F.col("value")).alias("value"),
+        msg.malformed_reason().alias("reason"))
+    # Expanding a list of one keeps later filters from parsing the messages again.
+    rows = msg.with_parsed(messages).select("seq", "ts", F.explode(F.array(fields)).alias("row")).select("seq", "ts", "row.*")
     if keep_post is not None:
         rows = rows.where((F.col("output") == "quarantine") | keep_post)
     return rows.distinct() if dedupe else rows
@@ -72,9 +65,8 @@ def classify_messages(messages: DataFrame, keep_post: Column | None = None,
 
 def quarantine_post_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object, once per ``seq``, with the reason."""
-    return (messages.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .distinct())
+    reason = F.explode(F.array_compact(F.array(msg.malformed_reason())))
+    return msg.with_parsed(messages).select("seq", "ts", "value", reason.alias("reason")).distinct()
 
 
 def redelivered_post_messages(messages: DataFrame) -> DataFrame:
@@ -102,8 +94,7 @@ def render_posts(posts: DataFrame) -> DataFrame:
 
 def message_kinds(messages: DataFrame) -> DataFrame:
     """``seq, ts, kind`` once per message."""
-    return (messages.select("seq", "ts", msg.message_kind(F.col("value")).alias("kind"))
-            .distinct())
+    return msg.with_parsed(messages).select("seq", "ts", msg.message_kind().alias("kind")).distinct()
 
 
 def message_kinds_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -120,14 +111,10 @@ def posts_per_user_window(messages: DataFrame, window: str = DEFAULT_WINDOW) ->
     left out.  ``screen_name`` is that of the last post by ts, then seq, and
     '' where it is missing or not a string.
     """
-    parsed = F.try_parse_json("value")
-    account = F.try_variant_get(parsed, "$.user.id", "variant")
-    name = F.try_variant_get(parsed, "$.user.screen_name", "variant")
-    posts = messages.where(msg.object_keys(F.col("value")).isNotNull()).select(
-        "seq", "ts",
-        F.when(F.schema_of_variant(account) == "BIGINT", F.try_variant_get(parsed, "$.user.id", "bigint")).alias("user_id"),
-        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(parsed, "$.user.screen_name", "string")).alias("name"))
-    return (posts.where(F.col("user_id").isNotNull()).distinct()
+    number = F.when(F.schema_of_variant(msg.field("user.id")) == "BIGINT", F.try_variant_get("parsed", "$[0].user.id", "bigint"))
+    posts = msg.json_objects(messages).select(
+        "seq", "ts", F.explode(F.array_compact(F.array(number))).alias("user_id"), msg.string_field("user.screen_name").alias("name"))
+    return (posts.distinct()
             .groupBy("user_id", window_end(F.col("ts"), window).alias("window_end"))
             .agg(F.coalesce(F.max(F.struct("ts", "seq", "name"))["name"], F.lit("")).alias("screen_name"),
                  F.count(F.lit(1)).alias("post_count")))
@@ -140,10 +127,9 @@ def repost_share_per_window(messages: DataFrame, window: str = DEFAULT_WINDOW) -
     ``entities`` field (and no ``delete`` or ``limit`` notice); it is a repost
     when it also carries a top-level ``retweeted_status`` object.
     """
-    kinds = (messages.select("seq", "ts", msg.message_kind(F.col("value")).alias("kind"),
-                             F.coalesce(F.get_json_object("value", "$.retweeted_status").startswith("{"), F.lit(False)).alias("repost"))
-             .where(F.col("kind") == "post")
-             .distinct())
+    repost = F.coalesce(F.schema_of_variant(msg.field("retweeted_status")).startswith("OBJECT"), F.lit(False))
+    posts = F.when(msg.message_kind() == "post", F.array(repost))
+    kinds = msg.with_parsed(messages).select("seq", "ts", F.explode(posts).alias("repost")).distinct()
     return (kinds.groupBy(window_end(F.col("ts"), window).alias("window_end"))
             .agg(F.count(F.lit(1)).alias("posts"), F.count(F.when(F.col("repost"), True)).alias("reposts"))
             .withColumn("share", F.col("reposts") / F.col("posts")))

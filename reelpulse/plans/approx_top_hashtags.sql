@@ -2,8 +2,8 @@
 WITH m AS (SELECT DISTINCT seq, ts, value FROM post_messages),
 posts AS (
   SELECT seq, ts,
-         coalesce(value->>'$.lang', '') AS language,
-         coalesce(value->>'$.text', '') AS text,
+         CASE WHEN json_type(value, '$.lang') IN ('OBJECT', 'ARRAY') THEN '' ELSE coalesce(value->>'$.lang', '') END AS language,
+         CASE WHEN json_type(value, '$.text') IN ('OBJECT', 'ARRAY') THEN '' ELSE coalesce(value->>'$.text', '') END AS text,
          coalesce(list_filter(list_transform(json_extract(value, '$.entities.hashtags[*]'),
                     lambda e: CASE WHEN json_type(e, '$.text') = 'VARCHAR' THEN json_extract_string(e, '$.text') END),
                   lambda x: x IS NOT NULL), []::VARCHAR[]) AS tags

@@ -1,6 +1,6 @@
 -- Kept and late posts per language and creation-time window.
 WITH m AS (SELECT DISTINCT seq, ts, value FROM post_messages),
-p AS (SELECT seq, ts, coalesce(value->>'$.lang', '') AS language,
+p AS (SELECT seq, ts, CASE WHEN json_type(value, '$.lang') IN ('OBJECT', 'ARRAY') THEN '' ELSE coalesce(value->>'$.lang', '') END AS language,
              try_strptime(value->>'$.created_at', '%a %b %d %H:%M:%S %z %Y') AS created
       FROM m WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.created_at') = 'VARCHAR'),
 q AS (SELECT *, max(created) OVER (ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior

@@ -42,8 +42,3 @@ CONTROL_PAIRS = T.StructType([
     T.StructField("language", T.StringType()),
     T.StructField("enabled", T.BooleanType()),
 ])
-
-# The top-level fields of a post message that the jobs read.  Each hashtag is
-# kept as a VARIANT, so one odd element (a number, an object without `text`)
-# never hides the others; a field of the wrong shape reads as null alone.
-POST_FIELDS = "lang STRING, text STRING, entities STRUCT<hashtags: ARRAY<VARIANT>>"

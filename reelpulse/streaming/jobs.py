@@ -156,7 +156,7 @@ def top_tag_per_window(messages: DataFrame) -> DataFrame:
 
 def message_kind_counts(messages: DataFrame) -> DataFrame:
     """Messages per kind and window."""
-    kinds = messages.select("ts", msg.message_kind(F.col("value")).alias("kind"))
+    kinds = msg.with_parsed(messages).select("ts", msg.message_kind().alias("kind"))
     return (kinds.groupBy(F.window("ts", WINDOW), "kind").count()
             .select(F.col("window.end").alias("window_end"), "kind", F.col("count").alias("message_count")))
 
@@ -243,8 +243,7 @@ def stream_language_gate_state(spark: SparkSession, source: str, table_path: str
 def _quarantine_messages(spark: SparkSession, source: str, path: str, checkpoint: str,
                          max_files: int, delay: str) -> None:
     bad = _messages(spark, source, checkpoint, max_files, delay, with_marker=False)
-    bad = (bad.select("seq", "ts", "value", msg.malformed_reason(F.col("value")).alias("reason"))
-           .where(F.col("reason").isNotNull()))
+    bad = msg.with_parsed(bad).select("seq", "ts", "value", msg.malformed_reason().alias("reason")).where(F.col("reason").isNotNull())
     _run(_sink(bad, path, checkpoint))
 
 

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from reelpulse.config import allow_repeated_json_keys
-from reelpulse.functions.messages import malformed_reason
+from reelpulse.functions.messages import malformed_reason, with_parsed
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import gate
 from reelpulse.operators import posts as ps
@@ -38,6 +38,7 @@ IRREGULAR = [
     (77, '{"entities":{}}'), (78, '{"entities":{"hashtags":[{}]}}'), (79, '{"lang":null,"text":12}'),
     (80, '{"lang":"en","text":{"a":1},"entities":{"hashtags":[{"text":5},7,{"text":"ok"},{"text":null}]}}'),
     (81, '{"lang":"en","entities":"str"}'), (82, '{"lang":"en","text":"cut'),
+    (83, '{"lang":["en"],"text":["a"]}'), (84, '{"lang":{"en":1},"text":"{not json}"}'), (85, '{"lang":true,"text":"[]"}'),
 ]
 
 
@@ -48,8 +49,9 @@ def test_extracted_posts_follow_message_rules(spark):
     assert got[5] == ("en", "", [])
     assert got[13] == ("", "", []) and got[14] == ("", "", [])
     assert got[15] == ("", "12", [])
-    assert got[16] == ("en", '{"a":1}', ["ok"])
+    assert got[16] == ("en", "", ["ok"])
     assert got[17] == ("en", "", [])
+    assert got[19] == ("", "", []) and got[20] == ("", "{not json}", []) and got[21] == ("true", "[]", [])
     assert not {6, 7, 8, 9, 10, 11, 12, 18} & got.keys()
 
 
@@ -150,7 +152,7 @@ def test_only_one_complete_json_object_is_a_post(spark):
         '{"text":"a\nb"}': "invalid_json", "[1] junk": "invalid_json", "42 abc": "invalid_json", "[1]": "not_object",
         "null": "not_object", " ": "blank"}
     rows = spark.createDataFrame(list(enumerate(cases)), "seq int, value string")
-    found = rows.select("seq", malformed_reason(F.col("value"))).orderBy("seq").collect()
+    found = with_parsed(rows).select("seq", malformed_reason()).orderBy("seq").collect()
     assert [row[1] for row in found] == list(cases.values())
 
 
