@@ -14,6 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v="
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, place = file_system(spark, path)
+    return bool(fs.exists(place))
+
+
 class VersionedTable:
     """A table stored as ``<path>/v=<n>/`` folders; the highest committed ``n`` is current."""
 

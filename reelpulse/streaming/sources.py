@@ -26,6 +26,12 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
             .parquet(path))
 
 
+def read_clock(spark: SparkSession) -> DataFrame:
+    """One marker row a second with the time of the clock, so that windows close while nothing arrives."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(
+        F.lit(None).cast("bigint").alias("seq"), F.col("timestamp").alias("ts"), F.lit(END_OF_INPUT_VALUE).alias("value"))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
