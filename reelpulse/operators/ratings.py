@@ -171,13 +171,27 @@ def average_rating_by_release_year(movies: DataFrame, ratings: DataFrame) -> Dat
                  (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating")))
 
 
+def readable_time(rated_at: Column) -> Column:
+    """Seconds since 1970 from plain digits up to the end of the year 9999, else null."""
+    digits = F.when(rated_at.rlike(r"^[0-9]+\z"), F.regexp_replace(rated_at, "^0+(?=[0-9])", ""))
+    seconds = F.when(F.length(digits) <= 12, digits.cast("bigint"))
+    return F.when(seconds <= 253402300799, seconds)
+
+
 def rating_time_histogram(ratings: DataFrame) -> DataFrame:
-    """Rating rows per calendar year (UTC) of rated_at; unreadable times count under a null year.
+    """Rating rows per calendar year (UTC) of rated_at; unreadable times count under a null year."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(readable_time(F.col("rated_at")) / 86400).cast("int"))
+    return ratings.groupBy(F.year(day).alias("year")).agg(F.count(F.lit(1)).alias("rating_count"))
 
-    Readable are plain digits up to the end of the year 9999, as seconds since 1970.
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest rating of every movie; rows without a user are left out.
+
+    Unreadable times are older than all others.  Of equally late ratings the
+    highest counts, where NaN is below every number.
     """
-    digits = F.when(F.col("rated_at").rlike(r"^[0-9]+\z"), F.regexp_replace("rated_at", "^0+(?=[0-9])", ""))
-    seconds = F.when(F.length(digits) <= 12, digits.cast("bigint"))
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
-    year = F.when(seconds <= 253402300799, F.year(day))
-    return ratings.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("rating_count"))
+    time = F.coalesce(readable_time(F.col("rated_at")), F.lit(-1))
+    latest = F.max(F.struct(time.alias("time"), (~F.isnan("rating")).alias("number"), "rating"))
+    return (ratings.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id").agg(latest.alias("l"))
+            .select("user_id", "movie_id", F.col("l.rating").alias("rating"),
+                    F.when(F.col("l.time") >= 0, F.col("l.time")).alias("rated_at")))

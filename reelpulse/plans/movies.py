@@ -9,6 +9,7 @@ from reelpulse.config import new_work_folder
 from reelpulse.functions.render import movie_line, tuple_line
 from reelpulse.operators import catalogue as cat
 from reelpulse.operators import ratings as rt
+from reelpulse.operators import recommend
 from reelpulse.schemas import MOVIES
 from reelpulse.sources.csv_files import read_movies_csv, read_ratings_csv
 from reelpulse.sources.tables import read_table, table_path
@@ -167,3 +168,24 @@ def rating_prediction_factorization(spark: SparkSession, folder: str) -> DataFra
 
 def average_rating_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     return rt.average_rating_by_release_year(_movies(spark, folder), _ratings(spark, folder))
+
+
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's current rating of every movie, without repeated and superseded rows."""
+    return rt.current_ratings(read_table(spark, folder, "ratings"))
+
+
+def similar_movies(spark: SparkSession, folder: str, k: int = 10, more_than: int = 50) -> DataFrame:
+    """For every movie with enough ratings, those whose likers overlap most with its own."""
+    ratings = read_table(spark, folder, "ratings")
+    return recommend.similar_movies(ratings, rt.current_ratings(ratings), k=k, more_than=more_than)
+
+
+def recommend_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every user, unseen movies similar to those they like, with titles and the reason."""
+    return recommend.recommend_movies(_movies(spark, folder), read_table(spark, folder, "ratings"), k=k)
+
+
+def recommendation_backtest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """How often recommendations bring back a liked movie that was hidden from them."""
+    return recommend.backtest(_movies(spark, folder), read_table(spark, folder, "ratings"), k=k)

@@ -14,6 +14,7 @@ REPORTS = [
     "top_rated_per_band", "average_rating_by_every_genre", "top_rated_per_genre",
     "genre_movie_counts", "genre_pair_counts", "rating_value_histogram", "rating_time_histogram",
     "repeated_rating_lines", "approx_genre_rating_median", "average_rating_by_release_year",
+    "current_ratings", "similar_movies", "recommend_movies", "recommendation_backtest",
 ]
 ORDERED = {"average_rating_by_genre", "top_rated_movies"}
 
