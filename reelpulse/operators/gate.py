@@ -9,7 +9,8 @@ The table form never sorts a whole language and never compares a post with
 more than its own time bucket.  Posts and per-line settings are partitioned
 by ``(language, time bucket)``; inside a bucket a running ``last`` carries
 the flag forward.  The flag a bucket starts with comes from per-bucket
-summaries (one row per language and bucket), ordered per language.  The
+summaries (one row per language and bucket), ordered per language, so posts
+are never shuffled by language alone.  The
 work is one sort of each bucket, whatever the number of control lines, and a
 language holding a third of all posts spreads over as many tasks as it has
 buckets.
@@ -94,14 +95,30 @@ def language_enabled_intervals(pairs: DataFrame,
                     "enabled"))
 
 
-def mark_admitted(posts: DataFrame, pairs: DataFrame,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS, may_repeat: bool = False) -> DataFrame:
+def starting_flags(settings: DataFrame, last_bucket: DataFrame) -> DataFrame:
+    """``language, b, carry``: the flag each time bucket starts with, up to the feed's last bucket.
+
+    A bucket's last setting holds for the following ones, up to and including
+    the next with a setting.  ``settings`` has the bucket ``b`` of each line;
+    ``last_bucket`` is a single row.
+    """
+    left = (settings.groupBy("language", "b").agg(F.max(F.struct("ts", "seq", "enabled")).alias("l"))
+            .select("language", "b", F.col("l.enabled").alias("carry")))
+    spans = left.withColumn("next", F.lead("b").over(Window.partitionBy("language").orderBy("b")))
+    spans = spans.crossJoin(F.broadcast(last_bucket.toDF("last"))).withColumn("until", F.coalesce("next", "last"))
+    return spans.where(F.col("until") > F.col("b")).select(
+        "language", F.explode(F.sequence(F.col("b") + 1, "until")).alias("b"), "carry")
+
+
+def mark_admitted(posts: DataFrame, pairs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  may_repeat: bool = False, times: DataFrame | None = None) -> DataFrame:
     """Posts with an ``admitted`` flag from the gate state at their turn.
 
     With ``may_repeat`` the posts may still hold repeated rows of one ``seq``
     (identical copies); they are dropped inside the same bucket partitions,
     where copies sit next to each other, so no separate shuffle by ``seq``
-    is needed.
+    is needed.  ``times`` is a table with the feed's ``ts`` that is cheaper
+    to read than the posts, such as their messages.
     """
     cols = posts.columns
     settings = line_settings(pairs).withColumn("b", _bucket(F.col("ts"), bucket_seconds))
@@ -119,28 +136,15 @@ def mark_admitted(posts: DataFrame, pairs: DataFrame,
     if may_repeat:
         flagged = flagged.where(~F.coalesce((F.col("prev_kind") == 1) & (F.col("prev_seq") == F.col("seq")),
                                             F.lit(False)))
-    # The flag a bucket starts with, from settings alone: the last setting of
-    # each setting bucket holds for the following buckets up to the next
-    # setting bucket; after a language's last setting bucket its final flag
-    # holds.  These tables have one row per language and bucket at most.
-    bucket_last = (settings.groupBy("language", "b")
-                   .agg(F.max(F.struct("ts", "seq", "enabled")).alias("l"))
-                   .select("language", "b", F.col("l.enabled").alias("last")))
-    spans = bucket_last.withColumn("b_next", F.lead("b").over(Window.partitionBy("language").orderBy("b")))
-    calendar = (spans.where(F.col("b_next").isNotNull())
-                .select("language", F.explode(F.sequence(F.col("b") + 1, F.col("b_next"))).alias("b"),
-                        F.col("last").alias("carry")))
-    tail = spans.where(F.col("b_next").isNull()).select(
-        "language", F.col("b").alias("b_last"), F.col("last").alias("final"))
-    marked = flagged.join(calendar, ["language", "b"], "left").join(tail, "language", "left")
-    after_last = F.when(F.col("b") > F.col("b_last"), F.col("final"))
-    return marked.select(*cols, F.coalesce("flag", "carry", after_last, F.lit(False)).alias("admitted"))
-
-
-def gated_posts(posts: DataFrame, pairs: DataFrame,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, may_repeat: bool = False) -> DataFrame:
+    last_bucket = (posts if times is None else times).agg(F.max(_bucket(F.col("ts"), bucket_seconds)))
+    marked = flagged.join(starting_flags(settings, last_bucket), ["language", "b"], "left")
+    return marked.select(*cols, F.coalesce("flag", "carry", F.lit(False)).alias("admitted"))
+
+
+def gated_posts(posts: DataFrame, pairs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                may_repeat: bool = False, times: DataFrame | None = None) -> DataFrame:
     """Posts admitted by the gate, with all their columns."""
-    return (mark_admitted(posts, pairs, bucket_seconds, may_repeat).where(F.col("admitted"))
+    return (mark_admitted(posts, pairs, bucket_seconds, may_repeat, times).where(F.col("admitted"))
             .drop("admitted"))
 
 
@@ -154,9 +158,9 @@ def gated_hashtags(posts: DataFrame, pairs: DataFrame,
 
 def blocked_posts_per_language(posts: DataFrame, pairs: DataFrame,
                                bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                               may_repeat: bool = False) -> DataFrame:
+                               may_repeat: bool = False, times: DataFrame | None = None) -> DataFrame:
     """Admitted and blocked posts per language."""
-    marked = mark_admitted(posts.select("seq", "ts", "language"), pairs, bucket_seconds, may_repeat)
+    marked = mark_admitted(posts.select("seq", "ts", "language"), pairs, bucket_seconds, may_repeat, times)
     return marked.groupBy("language").agg(
         F.count(F.when(F.col("admitted"), True)).alias("admitted_posts"),
         F.count(F.when(~F.col("admitted"), True)).alias("blocked_posts"))
@@ -169,3 +173,37 @@ def language_switch_counts(pairs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("enabled"), True)).alias("switched_on"),
         F.count(F.when(~F.col("enabled"), True)).alias("switched_off"),
         F.min("ts").alias("first_set_at"), F.max("ts").alias("last_set_at"))
+
+
+def switch_off_audit(posts: DataFrame, pairs: DataFrame, authors: DataFrame,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every control line that switched a language off: by whom, until when, and how many posts that blocked.
+
+    ``posts`` holds each ``seq`` once.  A line's running total is the number
+    of its language's posts before it; two totals give the posts between two
+    lines, so no post is compared with an interval.  Posts are ordered inside
+    time buckets only; whole languages are ordered by bucket and control line.
+    """
+    by_bucket = posts.select("language", "ts", "seq").withColumn("b", _bucket(F.col("ts"), bucket_seconds))
+    settings = line_settings(pairs).withColumn("b", _bucket(F.col("ts"), bucket_seconds))
+    events = (by_bucket.withColumn("kind", F.lit(1))
+              .unionByName(settings.withColumn("kind", F.lit(0)), allowMissingColumns=True))
+    so_far = Window.partitionBy("language", "b").orderBy("ts", "kind", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = events.withColumn("inside", F.sum("kind").over(so_far)).where(F.col("kind") == 0)
+    # Buckets of posts and of lines; each gets the posts of all earlier ones.
+    buckets = by_bucket.groupBy("language", "b").agg(F.count("*").alias("n")).unionByName(
+        settings.select("language", "b").distinct().withColumn("n", F.lit(0).cast("bigint")))
+    buckets = buckets.groupBy("language", "b").agg(F.sum("n").alias("n"))
+    by_language = Window.partitionBy("language")
+    earlier = F.sum("n").over(by_language.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")
+    totals = buckets.select("language", "b", earlier.alias("earlier"), F.sum("n").over(by_language).alias("all_posts"))
+    in_order = by_language.orderBy("ts", "seq")
+    changes = (lines.join(totals, ["language", "b"])
+               .withColumn("before", F.coalesce(F.lag("enabled").over(in_order), F.lit(False)))
+               .where(F.col("enabled") != F.col("before"))
+               .withColumn("total", F.col("earlier") + F.col("inside")))
+    offs = changes.select(
+        "language", "seq", "enabled", F.col("ts").alias("off_from"), F.lead("ts").over(in_order).alias("off_to"),
+        (F.coalesce(F.lead("total").over(in_order), "all_posts") - F.col("total")).alias("blocked_posts")).where(~F.col("enabled"))
+    return offs.join(authors.select("seq", "operator"), "seq", "left").select(
+        "language", "seq", "operator", "off_from", "off_to", "blocked_posts")

@@ -243,8 +243,8 @@ def language_switch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return gate.gated_posts(_raw_posts(spark, folder), _pairs(spark, folder),
-                            _bucket_seconds(spark, folder), may_repeat=True)
+    return gate.gated_posts(_raw_posts(spark, folder), _pairs(spark, folder), _bucket_seconds(spark, folder),
+                            may_repeat=True, times=read_table(spark, folder, "post_messages"))
 
 
 def gated_hashtags(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +254,14 @@ def gated_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocked_posts_per_language(spark: SparkSession, folder: str) -> DataFrame:
     return gate.blocked_posts_per_language(_raw_posts(spark, folder), _pairs(spark, folder),
-                                           _bucket_seconds(spark, folder), may_repeat=True)
+                                           _bucket_seconds(spark, folder), may_repeat=True,
+                                           times=read_table(spark, folder, "post_messages"))
+
+
+def language_switch_off_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Who switched each language off, when, for how long, and how many posts that blocked."""
+    return gate.switch_off_audit(_posts(spark, folder, "ts", "language"), _pairs(spark, folder),
+                                 read_table(spark, folder, "control_authors"), _bucket_seconds(spark, folder))
 
 
 def gated_posts_per_language_window(spark: SparkSession, folder: str) -> DataFrame:

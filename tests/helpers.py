@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PROJECT_TABLES = ("movies", "ratings", "post_messages", "control_lines")
+PROJECT_TABLES = ("movies", "ratings", "post_messages", "control_lines", "control_authors")
 
 
 def data_folder(scale: str) -> str:

@@ -15,7 +15,7 @@ REPORTS = [
     "tag_coverage_per_language", "approx_top_hashtags", "posts_per_language_event_time",
     "parse_control_lines", "quarantine_control_lines", "language_gate_state",
     "language_enabled_intervals", "language_switch_counts", "gated_posts", "gated_hashtags", "blocked_posts_per_language",
-    "gated_posts_per_language_window", "gated_top_hashtag_per_window",
+    "gated_posts_per_language_window", "gated_top_hashtag_per_window", "language_switch_off_audit",
 ]
 
 

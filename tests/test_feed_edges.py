@@ -165,3 +165,33 @@ def test_counts_shuffle_no_text(spark):
 def test_keyword_matches_every_sigma(spark):
     posts = spark.createDataFrame([("\u039f\u0394\u039f\u03a3",), ("x",)], "text string")
     assert ps.filter_by_keyword(posts, "\u03bf\u03b4\u03bf\u03c3").count() == 1
+
+
+def test_gate_never_shuffles_posts_by_language_alone(spark):
+    posts = messages(spark, FEED)
+    pairs = gate.parse_control_lines(control_lines(spark, [(1, "en=true")]))
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    for name, value in zip(kept, ("-1", "false"), strict=True):
+        spark.conf.set(name, value)
+    try:
+        plan = gate.gated_posts(ps.extract_posts(posts), pairs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    lines = plan.splitlines()
+    by_language = [i for i, line in enumerate(lines) if re.search(r"hashpartitioning\(language#\d+, \d+\)", line)]
+    # What is shuffled by language alone comes from the control lines: below it no post text is read.
+    for i in by_language:
+        depth = lines[i].index("Exchange")
+        below = next((j for j in range(i + 1, len(lines)) if re.search(r"[A-Z]", lines[j]) and re.search(r"[A-Z]", lines[j]).start() <= depth), len(lines))
+        assert not any("text" in line for line in lines[i:below])
+    assert any(re.search(r"hashpartitioning\(language#\d+, b#", line) for line in lines)
+
+
+def test_switch_off_audit_orders_equal_times(spark):
+    # Made-up lines: off and on again in one second, off by a line that repeats the key, and off for good.
+    lines = control_lines(spark, [(1, "en=true"), (30, "en=false"), (30, "en=true"), (61, "en=true,en=false"), (70, "en=false"), (5, "de=false")])
+    authors = spark.createDataFrame([(101, "ann"), (103, "")], "seq long, operator string")
+    found = gate.switch_off_audit(ps.extract_posts(messages(spark, FEED)), gate.parse_control_lines(lines), authors, bucket_seconds=7)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("en", 101, "ann", at(30), at(30), 0), ("en", 103, "", at(61), None, 1)]
