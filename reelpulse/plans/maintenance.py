@@ -1,6 +1,6 @@
-"""Jobs that keep stored tables current: summary merges and window backfills.
+"""Jobs that keep stored tables current: summary merges, window backfills and deleted posts.
 
-Both write a new version of a ``VersionedTable`` and never touch the files
+They write a new version of a ``VersionedTable`` and never touch the files
 of an older one, so readers see either the old or the new table.
 """
 
@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.functions import messages as msg
 from reelpulse.operators import feed_windows as fw
 from reelpulse.operators import posts as ps
 from reelpulse.operators.ratings import movie_stats
@@ -79,3 +80,41 @@ def backfill_posts_per_language_window(spark: SparkSession, table_path: str, mes
     version = (table.current_version() or 0) + 1
     table.write(result, version)
     return table.read(version)
+
+
+def identified_posts(messages: DataFrame) -> DataFrame:
+    """Posts with the feed's own id for them, once per ``seq``; posts without a string id are left out."""
+    return msg.json_objects(messages).select(
+        "seq", F.explode(F.array_compact(F.array(msg.string_field("id_str")))).alias("post_id"), "ts",
+        msg.text_field("lang").alias("language"), msg.text_field("text").alias("text"), msg.hashtag_texts().alias("tags")).distinct()
+
+
+def deleted_ids(messages: DataFrame) -> DataFrame:
+    """The ids that deletion notices name, each once."""
+    named = F.array_compact(F.array(msg.string_field("delete.status.id_str")))
+    return msg.json_objects(messages).select(F.explode(named).alias("post_id")).distinct()
+
+
+def apply_post_messages(spark: SparkSession, folder: str, messages: DataFrame, batch_no: int) -> DataFrame:
+    """Add a batch's posts to the stored posts and delete those that any notice so far names.
+
+    Named ids are stored too, so a notice also removes a post that comes in a
+    later batch.  Batches are numbered from 0; applying one again changes
+    nothing.  Tables below ``folder``: ``posts``, ``deleted`` and ``quarantine``
+    (malformed messages).  Each batch rewrites the posts, which really removes
+    the deleted ones from the new version, so prefer few large batches.
+    """
+    posts, deleted, quarantine = (VersionedTable(spark, f"{folder}/{name}") for name in ("posts", "deleted", "quarantine"))
+    if batch_no in posts.versions():
+        return posts.read()
+    fresh, named = identified_posts(messages), deleted_ids(messages)
+    if batch_no > 0:
+        if batch_no - 1 not in posts.versions():
+            raise ValueError(f"batch {batch_no - 1} has not been applied yet")
+        # A message may be delivered again in a later batch.
+        fresh = posts.read(batch_no - 1).unionByName(fresh).distinct()
+        named = deleted.read(batch_no - 1).union(named).distinct()
+    quarantine.write(ps.quarantine_post_messages(messages), batch_no)
+    deleted.write(named, batch_no)
+    posts.write(fresh.join(deleted.read(batch_no), "post_id", "left_anti").select(*fresh.columns), batch_no)
+    return posts.read(batch_no)

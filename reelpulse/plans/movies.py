@@ -11,7 +11,7 @@ from reelpulse.operators import catalogue as cat
 from reelpulse.operators import ratings as rt
 from reelpulse.operators import recommend
 from reelpulse.schemas import MOVIES
-from reelpulse.sources.csv_files import read_movies_csv, read_ratings_csv
+from reelpulse.sources.csv_files import read_damaged_movies_csv, read_movies_csv, read_ratings_csv
 from reelpulse.sources.tables import read_table, table_path
 
 
@@ -30,6 +30,18 @@ def load_catalogue(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
     return spark.read.schema(MOVIES).parquet(path)
 
 
+def load_damaged_catalogue(spark: SparkSession, path: str, output_folder: str) -> DataFrame:
+    """Load catalogue files with broken-off records; returns the loaded catalogue.
+
+    One pass writes the readable rows to ``<output_folder>/output=catalogue``
+    and the dropped records, with the reason, to ``output=quarantine``.
+    """
+    rows = read_damaged_movies_csv(spark, path)
+    output = F.when(F.col("reason").isNull(), "catalogue").otherwise("quarantine")
+    rows.withColumn("output", output).write.mode("errorifexists").partitionBy("output").parquet(output_folder)
+    return spark.read.parquet(output_folder).where("output = 'catalogue'").select("movie_id", "title", "genres")
+
+
 def load_ratings(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """``movie_id, rating`` from a CSV file (read strictly) or a Parquet table."""
     if fmt == "csv":

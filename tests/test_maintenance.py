@@ -59,3 +59,21 @@ def test_backfill_replaces_only_windows_in_range(spark, tmp_path):
     out2 = maintenance.backfill_posts_per_language_window(spark, path, messages, lo, hi)
     assert sorted((r.language, int((r.window_end - t0).total_seconds()), r.post_count)
                   for r in out2.collect()) == want
+
+
+def test_notices_delete_posts_of_any_batch(spark, tmp_path):
+    # Made-up posts and deletion notices; some posts lack a usable id.
+    def batch(*rows):
+        return spark.createDataFrame([(seq, dt.datetime(2024, 1, 1, 0, 0, seq), value) for seq, value in rows], "seq long, ts timestamp, value string")
+
+    first = batch((1, '{"id_str":"a","text":"x"}'), (2, '{"delete":{"status":{"id_str":"late"}}}'), (3, "{cut"), (4, '{"id_str":5}'), (5, '{"id_str":"A"}'))
+    second = batch((6, '{"id_str":"late"}'), (7, '{"id_str":"b"}'), (8, '{"delete":{"status":{"id_str":"a"}}}'), (5, '{"id_str":"A"}'))
+    folder = str(tmp_path / "posts")
+    assert sorted(r.post_id for r in maintenance.apply_post_messages(spark, folder, first, 0).collect()) == ["A", "a"]
+    for _ in range(2):
+        kept = maintenance.apply_post_messages(spark, folder, second, 1)
+        assert sorted((r.seq, r.post_id) for r in kept.collect()) == [(5, "A"), (7, "b")]
+    assert sorted(r.post_id for r in maintenance.apply_post_messages(spark, folder, second, 2).collect()) == ["A", "b"]
+    with pytest.raises(ValueError):
+        maintenance.apply_post_messages(spark, folder, second, 9)
+    assert [r.seq for r in spark.read.parquet(f"{folder}/quarantine/v=0").collect()] == [3]
