@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.llm.storage import stored
+
 UNDETERMINED = "und"
-#: Training texts per language; they are the ones with the lowest hashes of their id.
+#: About so many training texts per language; they are those with the lowest hashes of their id.
 TEXTS_PER_LANGUAGE = 2_000
 FEATURES = 1 << 15
 LETTERS_AT_ONCE = 1 << 16
@@ -34,6 +36,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 def ngram_slots(text: str | None) -> Iterator[np.ndarray]:
     """Hashed n-grams of one to three letters, word ends included, a stretch of the text at a time."""
     line = " ".join(LETTERS.findall((text or "").lower()))
+    if not any(map(str.isalpha, line)):
+        return  # signs such as a half or a circled one are no letters
     for start in range(0, len(line), LETTERS_AT_ONCE):
         part = f" {line[max(0, start - 2) : start + LETTERS_AT_ONCE]} "
         code = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4") * np.uint32(2654435761)
@@ -97,12 +101,16 @@ class LanguageCodes:
 def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageCodes:
     """Learn from texts with a language; rows without either are left out.
 
-    At most `texts_per_language` texts are used for each language. The driver gets one table of
-    n-gram counts per language, whose size doesn't depend on the texts.
+    About `texts_per_language` texts are used for each language, all if there are no more. They are
+    picked by a hash of their id and the language's number of texts, so no text is shuffled. The driver
+    gets one table of n-gram counts per language, whose size doesn't depend on the texts.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-    sample = rows.where("text is not null and lang is not null").withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts_per_language)
+    rows = rows.where("text is not null and lang is not null")
+    # One row per language, as in the model.
+    shares = rows.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("share"))
+    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
+    sample = stored(rows.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -114,7 +122,7 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used.astype(np.int32)), pa.array(total[used])], names=["lang", "slot", "n"])
 
-    slots = sample.select("text", "lang").mapInArrow(count, "lang string, slot int, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+    slots = sample.mapInArrow(count, "lang string, slot int, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     per_language = slots.groupBy("lang").agg(F.collect_list(F.struct("slot", "n")).alias("counts")).orderBy("lang").toArrow()
     languages = per_language.column("lang").to_pylist()
     table = np.zeros((len(languages), FEATURES))
@@ -136,7 +144,7 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
                     wrong, seen = wrong + (bits * words[languages.index(lang)] <= 0), seen + 1
             yield pa.RecordBatch.from_arrays([pa.array(range(len(wrong)), pa.int32()), pa.array(wrong), pa.array([float(seen)] * len(wrong))], names=["bit", "wrong", "seen"])
 
-    errors = sample.select("text", "lang").mapInArrow(err, "bit int, wrong double, seen double").groupBy("bit").agg(F.sum("wrong").alias("wrong"), F.sum("seen").alias("seen")).orderBy("bit").collect()
+    errors = sample.mapInArrow(err, "bit int, wrong double, seen double").groupBy("bit").agg(F.sum("wrong").alias("wrong"), F.sum("seen").alias("seen")).orderBy("bit").collect()
     rate = np.array([(x["wrong"] + 1) / (x["seen"] + 2) for x in errors])
     model.trust = np.maximum(np.log((1 - rate) / rate), 0.01)
     return model
