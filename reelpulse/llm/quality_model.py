@@ -95,17 +95,20 @@ def _features(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(measure, "good boolean, features array<float>")
 
 
+def chosen_texts(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id", rows: int = FIT_ROWS) -> DataFrame:
+    """The documents of at most `rows` ids, those with the lowest hashes; only ids are sorted and shuffled."""
+    lowest = ids.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(rows)
+    return documents.join(F.broadcast(lowest), id_column, "left_semi")
+
+
 def fit(trusted: DataFrame, unlabelled: DataFrame, prior: float, id_column: str = "doc_id", text_column: str = "text", rows: int = FIT_ROWS) -> QualityModel | None:
     """Learn from trusted good texts and unlabelled texts; None if either table is empty.
 
-    `prior` is the estimated share of good texts among the unlabelled. At most `rows` of each table
-    are used, those with the lowest hashes of their id; their features are gathered in the driver.
+    `prior` is the estimated share of good texts among the unlabelled. At most `rows` ids of each table
+    are used (see chosen_texts); the features of their texts are gathered in the driver.
     """
-    chosen = [
-        table.select(F.lit(good).alias("good"), F.col(text_column).alias("text"), F.col(id_column).alias("id")).orderBy(F.xxhash64("id"), "id").limit(rows).select("good", "text")
-        for table, good in ((trusted, True), (unlabelled, False))
-    ]
-    found = _features(chosen[0].union(chosen[1]).repartition(8)).toArrow()
+    chosen = [chosen_texts(table, table, id_column, rows).select(F.lit(good).alias("good"), F.col(text_column).alias("text")) for table, good in ((trusted, True), (unlabelled, False))]
+    found = _features(chosen[0].union(chosen[1])).toArrow()
     good = found.column("good").to_numpy()
     if good.all() or not good.any():
         return None
@@ -114,16 +117,16 @@ def fit(trusted: DataFrame, unlabelled: DataFrame, prior: float, id_column: str
     return fit_arrays(features[order][good[order]], features[order][~good[order]], min(max(prior, 0.01), 0.99))
 
 
-def score(documents: DataFrame, model: QualityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score(documents: DataFrame, model: QualityModel | None, id_column: str = "doc_id", text_column: str = "text", without_model: float = 0.5) -> DataFrame:
     """(id, score) for every row: how likely its text is good, from 0 to 1.
 
-    Null texts count as empty. Without a model every score is 0.5.
+    Null texts count as empty. Without a model every score is `without_model`.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.scores(np.array([text_features(text.as_py()) for text in batch.column("text")])) if model and batch.num_rows else np.full(batch.num_rows, 0.5)
+            scores = model.scores(np.array([text_features(text.as_py()) for text in batch.column("text")])) if model and batch.num_rows else np.full(batch.num_rows, without_model)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores.astype(float))], names=["id", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()

@@ -22,6 +22,7 @@ from reelpulse.llm import (
     url_filter,
     winnowing,
 )
+from reelpulse.llm.storage import stored
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,11 +71,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels").select("doc_id", "quality")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     known = labels.where(~held_out & F.col("quality").isNotNull())
-    prior = known.agg(F.avg("quality")).first()[0] or 0.5
-    trusted = documents.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    unlabelled = documents.join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
-    model = quality_model.fit(trusted, unlabelled, prior)
-    return quality_model.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    share = known.agg(F.avg("quality")).first()[0]
+    prior = 0.5 if share is None else share
+    good, labelled = known.where("quality = 1"), labels.where("quality is not null")
+    ids = documents.select("doc_id")
+    trusted = quality_model.chosen_texts(documents, ids.join(good, "doc_id", "left_semi"))
+    unlabelled = quality_model.chosen_texts(documents, ids.join(labelled, "doc_id", "left_anti"))
+    model = quality_model.fit(stored(trusted), stored(unlabelled), prior)
+    scored = quality_model.score(documents, model, without_model=prior)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
