@@ -2,48 +2,104 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm.linking import link_buckets
 from reelpulse.llm.storage import stored
-from reelpulse.llm.word_columns import broadcast_if_small, hamming, simhash
+from reelpulse.llm.token_hashes import MULTIPLIER, mixed, run_hashes
+from reelpulse.llm.word_columns import broadcast_if_small, hamming
 
 #: Lines with a fifth of their words replaced differ in 13 bits on average, unrelated lines in 32.
 MAX_DISTANCE = 24
 LEAST_SIMILARITY = 0.8
 #: So many runs of a line, those with the lowest hashes, are looked up in other lines.
 SKETCH = 8
+#: Lines with fewer words are looked up by short runs of words; long ones hold too many that are common.
+MANY_WORDS = 32
+SHORT_RUN = 3
+LONG_RUN = 5
 #: Lines below this length are also looked up by runs of characters, since one typo changes much of them.
 SHORT_LINE = 64
 CHARACTER_RUN = 5
 #: Below this length shorter runs are looked up too.
 TINY_LINE = 20
 TINY_RUN = 3
+HASH_SEED = 42
+#: Bounds of memory: words whose hashes are kept, and characters of lines handled together.
+KNOWN_WORDS = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 20
 
 
-def line_words(line: Column) -> Column:
-    """A line's words, lower-cased; runs of spaces don't count."""
-    return F.array_remove(F.split(F.lower(line), " "), "")
+class WordHashes(dict):
+    """One 64-bit hash per word; frequent words are hashed once."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), HASH_SEED)
+        return self[word]
 
-def lowest(hashes: Column) -> Column:
-    """The SKETCH lowest values of an array; similar arrays very likely share one of theirs."""
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
 
+def lowest_per_line(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The SKETCH lowest different hashes of every line; similar lines very likely share one of theirs."""
+    order = np.lexsort((hashes, line))
+    line, hashes = line[order], hashes[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
+    line, hashes = line[new], hashes[new]
+    place = np.arange(len(line)) - np.searchsorted(line, line)
+    return line[place < SKETCH], hashes[place < SKETCH]
 
-def word_runs(hashes: Column) -> Column:
-    """One hash for each run of three words, and for the last two; a single word is its own run."""
-    following = lambda values: F.slice(values, 2, F.size(hashes))
-    pairs = F.zip_with(hashes, following(hashes), lambda word, after: F.xxhash64(word, after))
-    runs = F.zip_with(hashes, following(pairs), lambda word, after: F.xxhash64(word, after))
-    return F.slice(runs, 1, F.greatest(F.size(hashes) - 1, F.lit(1)))
 
+def signatures(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(line_key, fingerprint, keys) of lower-cased lines that have a word.
 
-def character_runs(line: Column, size: int) -> Column:
-    """One hash for each run of `size` characters; a shorter line is its own run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(line) - size + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, F.lit(size))))
+    Words end at spaces. line_key stands for the sequence of words. The fingerprint is the SimHash of the
+    distinct words, so that a separator all over a line doesn't decide it.
+    """
+    words = [[word for word in line.split(" ") if word] for line in lines]
+    sizes = np.array([len(part) for part in words])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    hashes = np.fromiter((known[word] for part in words for word in part), np.uint64, sizes.sum())
+    line = np.repeat(np.arange(len(lines)), sizes)
+    place = np.arange(len(hashes)) - starts[line]
+    powers = np.cumprod(np.full(sizes.max(), MULTIPLIER, np.uint64))
+    line_keys = mixed(np.add.reduceat(hashes * powers[place], starts) + sizes.astype(np.uint64))
+
+    order = np.lexsort((hashes, line))
+    new = np.ones(len(order), bool)
+    new[1:] = (line[order][1:] != line[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
+    distinct, owner = hashes[order][new], line[order][new]
+    first = np.searchsorted(owner, np.arange(len(lines)))
+    bits = np.unpackbits(distinct.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+    counts = np.diff(np.append(first, len(owner)))
+    fingerprints = np.packbits(votes * 2 > counts[:, None], axis=1, bitorder="little").view(np.int64).ravel()
+
+    # Lines of a middle length are looked up by both kinds of runs, as similar lines can lie on either side.
+    found = [(np.flatnonzero(sizes < SHORT_RUN), line_keys[sizes < SHORT_RUN])]
+    for run, chosen in ((SHORT_RUN, sizes < MANY_WORDS), (LONG_RUN, sizes >= MANY_WORDS * 3 // 4)):
+        runs = run_hashes(hashes, run)
+        inside = (place[: len(runs)] + run <= sizes[line[: len(runs)]]) & chosen[line[: len(runs)]]
+        found.append(lowest_per_line(line[: len(runs)][inside], runs[inside]))
+    for number, text in enumerate(lines):
+        if len(text) < SHORT_LINE:
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+            for run in (CHARACTER_RUN, TINY_RUN) if len(text) < TINY_LINE else (CHARACTER_RUN,):
+                runs = np.unique(run_hashes(codes, min(run, len(codes))))[:SKETCH]
+                found.append((np.full(len(runs), number), runs))
+        if 1 < sizes[number] < SHORT_RUN + 2:
+            runs = run_hashes(hashes[starts[number] : starts[number] + sizes[number]], 2)
+            found.append((np.full(len(runs), number), runs))
+    owner, keys = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    order = np.argsort(owner, kind="stable")
+    return line_keys.view(np.int64), fingerprints, np.split(keys[order].view(np.int64), np.searchsorted(owner[order], np.arange(1, len(lines))))
 
 
 def allowed_edits(a: Column, b: Column, least_similarity: float) -> Column:
@@ -68,16 +124,34 @@ def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str)
     texts under one id apart, and the line's number.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("tag"), F.col(text_column).alias("text"))
-    lines = rows.select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
-    short = F.when(F.length("line") < SHORT_LINE, F.lower("line")).alias("short")
-    words = lines.select(F.struct("id", "tag", "line_no").alias("place"), short, line_words(F.col("line")).alias("words"))
-    hashed = words.select(F.xxhash64("words").alias("line_key"), F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"), "short", "place")
-    by_words = lowest(word_runs(F.col("hashes")))
-    by_characters = F.concat(by_words, lowest(character_runs(F.col("short"), CHARACTER_RUN)))
-    by_all = F.concat(by_characters, lowest(character_runs(F.col("short"), TINY_RUN)))
-    keys = F.when(F.col("short").isNull(), by_words).when(F.length("short") < TINY_LINE, by_all).otherwise(by_characters)
-    # A word counts once, so that a separator all over a line doesn't decide its fingerprint.
-    return hashed.select("line_key", simhash(F.array_distinct("hashes")).alias("fingerprint"), keys.alias("keys"), "short", "place")
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            lines, places, size = [], [], 0
+            for row, text in enumerate(batch.column("text")):
+                for number, line in enumerate((text.as_py() or "").split("\n")):
+                    if line.strip(" "):
+                        lines.append(line.lower())
+                        places.append((row, number))
+                        size += len(line)
+                    if size >= CHARACTERS_AT_ONCE:
+                        yield signed(batch, lines, places, known)
+                        lines, places, size = [], [], 0
+            if lines:
+                yield signed(batch, lines, places, known)
+
+    def signed(batch: pa.RecordBatch, lines: list[str], places: list[tuple[int, int]], known: WordHashes) -> pa.RecordBatch:
+        line_keys, fingerprints, keys = signatures(lines, known)
+        row, number = (pa.array(part, pa.int32()) for part in zip(*places, strict=True))
+        ends = np.concatenate([[0], np.cumsum([len(part) for part in keys])]).astype(np.int32)
+        short = [line if len(line) < SHORT_LINE else None for line in lines]
+        columns = [pa.array(line_keys), pa.array(fingerprints), pa.ListArray.from_arrays(ends, np.concatenate(keys)), pa.array(short, pa.string()), batch.column("id").take(row), batch.column("tag").take(row), number]
+        return pa.RecordBatch.from_arrays(columns, names=["line_key", "fingerprint", "keys", "short", "id", "tag", "line_no"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    found = rows.mapInArrow(sign, f"line_key bigint, fingerprint bigint, keys array<bigint>, short string, id {kind}, tag int, line_no int")
+    return found.select("line_key", "fingerprint", "keys", "short", F.struct("id", "tag", "line_no").alias("place"))
 
 
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_distance: int, least_similarity: float) -> DataFrame:
@@ -99,17 +173,20 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_d
         pairs = stored(pairs)
         nodes = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
         wanted = stored(distinct.join(nodes, "line_key").select("line_key", "first.*"))
-        texts = documents.select(F.col(id_column).alias("own_id"), F.col(text_column).alias("text"))
-        read = texts.join(broadcast_if_small(wanted), F.col("own_id").eqNullSafe(F.col("id")) & (F.hash("text") == F.col("tag")))
-        found = read.select("line_key", F.lower(F.get(F.split("text", "\n"), F.col("line_no"))).alias("line")).dropDuplicates(["line_key"])
+        texts = documents.select(F.col(id_column).alias("own_id"), F.hash(text_column).alias("own_tag"), F.posexplode(F.split(text_column, "\n")).alias("own_no", "line"))
+        # Every text is split once, however many of its lines are wanted.
+        place = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_tag") == F.col("tag")) & (F.col("own_no") == F.col("line_no"))
+        found = texts.join(broadcast_if_small(wanted), place).select("line_key", F.lower("line").alias("line")).dropDuplicates(["line_key"])
         for end in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line_key").alias(end), F.col("line").alias(f"line_{end}")), end)
         allowed = allowed_edits(F.col("line_a"), F.col("line_b"), least_similarity)
         pairs = pairs.where(F.abs(F.length("line_a") - F.length("line_b")) <= allowed)
-        # Equal beginnings and ends don't add to the distance.
-        pairs = pairs.withColumn("start", common_start(F.col("line_a"), F.col("line_b"))).withColumn("end", common_start(F.reverse("line_a"), F.reverse("line_b")))
-        rest = F.least(F.length("line_a"), F.length("line_b")) - F.col("start")
-        left, right = (F.substring(line, F.col("start") + 1, F.length(line) - F.col("start") - F.least("end", rest)) for line in ("line_a", "line_b"))
+        # Equal beginnings and ends don't add to the distance. Expanding a list of one keeps Spark from
+        # computing them anew wherever they are used.
+        ends = F.struct(common_start(F.col("line_a"), F.col("line_b")).alias("start"), common_start(F.reverse("line_a"), F.reverse("line_b")).alias("end"))
+        pairs = pairs.select("*", F.explode(F.array(ends)).alias("same"))
+        rest = F.least("same.end", F.least(F.length("line_a"), F.length("line_b")) - F.col("same.start"))
+        left, right = (F.substring(line, F.col("same.start") + 1, F.length(line) - F.col("same.start") - rest) for line in ("line_a", "line_b"))
         return pairs.where(F.call_function("levenshtein", left, right, allowed) >= 0).select("a", "b")
 
     groups = link_buckets(keys, near, marks, similar)
