@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.llm.edit_distance import similar_pairs
 from reelpulse.llm.linking import link_buckets
 from reelpulse.llm.storage import stored
 from reelpulse.llm.token_hashes import MULTIPLIER, mixed, run_hashes
@@ -46,36 +49,51 @@ class WordHashes(dict):
         return self[word]
 
 
-def lowest_per_line(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The SKETCH lowest different hashes of every line; similar lines very likely share one of theirs."""
-    order = np.lexsort((hashes, line))
+def different_per_line(line: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every line's different hashes in rising order; lines are numbered below 2^20."""
+    # One sort of whole numbers is several times faster than a sort by two columns.
+    order = np.argsort((line.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
     line, hashes = line[order], hashes[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
-    line, hashes = line[new], hashes[new]
-    place = np.arange(len(line)) - np.searchsorted(line, line)
+    return line[new], hashes[new]
+
+
+def lowest_per_line(line: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The SKETCH lowest different hashes of every line; similar lines very likely share one of theirs."""
+    line, hashes = different_per_line(line, hashes)
+    place = np.arange(len(line)) - np.searchsorted(line, np.arange(count))[line]
     return line[place < SKETCH], hashes[place < SKETCH]
 
 
-def signatures(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """(line_key, fingerprint, keys) of lower-cased lines that have a word.
+def pair_marks(codes: np.ndarray) -> np.ndarray:
+    """128 bits, as two numbers, with one set for every two neighbouring characters of a short line.
+
+    An edit removes at most two such pairs, so lines within n edits lack at most 2 n of each other's bits.
+    """
+    spots = mixed(codes[:-1] * MULTIPLIER + codes[1:]) >> np.uint64(57)
+    bits = np.zeros(128, np.uint8)
+    bits[spots] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
+def signatures(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """(line_key, fingerprint, keys, pair marks) of lower-cased lines that have a word.
 
     Words end at spaces. line_key stands for the sequence of words. The fingerprint is the SimHash of the
     distinct words, so that a separator all over a line doesn't decide it.
     """
-    words = [[word for word in line.split(" ") if word] for line in lines]
+    words = [line.split(" ") for line in lines]
+    words = [[word for word in part if word] if "" in part else part for part in words]
     sizes = np.array([len(part) for part in words])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    hashes = np.fromiter((known[word] for part in words for word in part), np.uint64, sizes.sum())
+    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.uint64, sizes.sum())
     line = np.repeat(np.arange(len(lines)), sizes)
     place = np.arange(len(hashes)) - starts[line]
     powers = np.cumprod(np.full(sizes.max(), MULTIPLIER, np.uint64))
     line_keys = mixed(np.add.reduceat(hashes * powers[place], starts) + sizes.astype(np.uint64))
 
-    order = np.lexsort((hashes, line))
-    new = np.ones(len(order), bool)
-    new[1:] = (line[order][1:] != line[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
-    distinct, owner = hashes[order][new], line[order][new]
+    owner, distinct = different_per_line(line, hashes)
     first = np.searchsorted(owner, np.arange(len(lines)))
     bits = np.unpackbits(distinct.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
@@ -87,10 +105,12 @@ def signatures(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndar
     for run, chosen in ((SHORT_RUN, sizes < MANY_WORDS), (LONG_RUN, sizes >= MANY_WORDS * 3 // 4)):
         runs = run_hashes(hashes, run)
         inside = (place[: len(runs)] + run <= sizes[line[: len(runs)]]) & chosen[line[: len(runs)]]
-        found.append(lowest_per_line(line[: len(runs)][inside], runs[inside]))
+        found.append(lowest_per_line(line[: len(runs)][inside], runs[inside], len(lines)))
+    marks = np.zeros((len(lines), 2), np.int64)
     for number, text in enumerate(lines):
         if len(text) < SHORT_LINE:
             codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+            marks[number] = pair_marks(codes)
             for run in (CHARACTER_RUN, TINY_RUN) if len(text) < TINY_LINE else (CHARACTER_RUN,):
                 runs = np.unique(run_hashes(codes, min(run, len(codes))))[:SKETCH]
                 found.append((np.full(len(runs), number), runs))
@@ -99,28 +119,24 @@ def signatures(lines: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndar
             found.append((np.full(len(runs), number), runs))
     owner, keys = (np.concatenate(parts) for parts in zip(*found, strict=True))
     order = np.argsort(owner, kind="stable")
-    return line_keys.view(np.int64), fingerprints, np.split(keys[order].view(np.int64), np.searchsorted(owner[order], np.arange(1, len(lines))))
+    return line_keys.view(np.int64), fingerprints, np.split(keys[order].view(np.int64), np.searchsorted(owner[order], np.arange(1, len(lines)))), marks
 
 
 def allowed_edits(a: Column, b: Column, least_similarity: float) -> Column:
-    """The largest edit distance at which two texts are still similar."""
-    return F.floor(F.greatest(F.length(a), F.length(b)) * (1 - least_similarity) + 1e-9).cast("int")
+    """The largest edit distance at which two texts of these lengths are still similar."""
+    return F.floor(F.greatest(a, b) * (1 - least_similarity) + 1e-9).cast("int")
 
 
-def common_start(a: Column, b: Column) -> Column:
-    """How many characters two different texts share at their beginning.
-
-    Found in halving steps from 2^20 characters; of a longer common beginning a part is found.
-    """
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(21))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.substring(a, n + 1, step) == F.substring(b, n + 1, step), n + step).otherwise(n))
+def lacking(a: Column, b: Column) -> Column:
+    """How many pair marks of one short line the other lacks."""
+    return reduce(Column.__add__, [F.bit_count(a[half].bitwiseAND(F.bitwise_not(b[half]))) for half in ("low", "high")])
 
 
 def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(line_key, fingerprint, keys, short, place) of every line that has a word.
+    """(line_key, fingerprint, length, keys, short, place) of every line that has a word.
 
-    line_key stands for the normalised line; similar lines very likely share one of their keys; short
-    is the lower-cased line if it is a short one; place holds the document's id, a tag that tells
+    line_key stands for the normalised line; similar lines very likely share one of their keys; length
+    is in characters; short has the lower-cased line and its pair marks if it is a short one; place holds the document's id, a tag that tells
     texts under one id apart, and the line's number.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("tag"), F.col(text_column).alias("text"))
@@ -142,52 +158,53 @@ def fingerprinted_lines(documents: DataFrame, id_column: str, text_column: str)
                 yield signed(batch, lines, places, known)
 
     def signed(batch: pa.RecordBatch, lines: list[str], places: list[tuple[int, int]], known: WordHashes) -> pa.RecordBatch:
-        line_keys, fingerprints, keys = signatures(lines, known)
+        line_keys, fingerprints, keys, marks = signatures(lines, known)
         row, number = (pa.array(part, pa.int32()) for part in zip(*places, strict=True))
         ends = np.concatenate([[0], np.cumsum([len(part) for part in keys])]).astype(np.int32)
-        short = [line if len(line) < SHORT_LINE else None for line in lines]
-        columns = [pa.array(line_keys), pa.array(fingerprints), pa.ListArray.from_arrays(ends, np.concatenate(keys)), pa.array(short, pa.string()), batch.column("id").take(row), batch.column("tag").take(row), number]
-        return pa.RecordBatch.from_arrays(columns, names=["line_key", "fingerprint", "keys", "short", "id", "tag", "line_no"])
+        is_short = [len(line) < SHORT_LINE for line in lines]
+        short = [{"line": line, "low": low, "high": high} if small else None for line, small, (low, high) in zip(lines, is_short, marks.tolist(), strict=True)]
+        lengths = pa.array([len(line) for line in lines], pa.int32())
+        columns = [pa.array(line_keys), pa.array(fingerprints), lengths, pa.ListArray.from_arrays(ends, np.concatenate(keys)), pa.array(short, pa.struct({"line": pa.string(), "low": pa.int64(), "high": pa.int64()})), batch.column("id").take(row), batch.column("tag").take(row), number]
+        return pa.RecordBatch.from_arrays(columns, names=["line_key", "fingerprint", "length", "keys", "short", "id", "tag", "line_no"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(sign, f"line_key bigint, fingerprint bigint, keys array<bigint>, short string, id {kind}, tag int, line_no int")
-    return found.select("line_key", "fingerprint", "keys", "short", F.struct("id", "tag", "line_no").alias("place"))
+    found = rows.mapInArrow(sign, f"line_key bigint, fingerprint bigint, length int, keys array<bigint>, short struct<line string, low bigint, high bigint>, id {kind}, tag int, line_no int")
+    return found.select("line_key", "fingerprint", "length", "keys", "short", F.struct("id", "tag", "line_no").alias("place"))
 
 
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, max_distance: int, least_similarity: float) -> DataFrame:
     """The places of all lines that aren't the first of their group."""
     lines = stored(fingerprinted_lines(documents, id_column, text_column))
-    first = F.min(F.struct("place", "fingerprint", "keys", "short")).alias("line")
+    # Everything but the place follows from the words, or nearly so: lengths may differ by spaces.
+    first = F.min(F.struct("place", "fingerprint", "length", "short")).alias("line")
     distinct = lines.groupBy("line_key").agg(first, F.count("*").alias("copies"))
-    distinct = stored(distinct.select("line_key", "line.fingerprint", "line.keys", "line.short", F.col("line.place").alias("first"), "copies"))
-    marks = distinct.select(F.col("line_key").alias("node"), F.struct("fingerprint", "short").alias("mark"))
-    keys = distinct.select(F.explode("keys").alias("key"), F.col("line_key").alias("node")).distinct()
+    distinct = stored(distinct.select("line_key", "line.fingerprint", "line.length", "line.short", F.col("line.place").alias("first"), "copies"))
+    marks = distinct.select(F.col("line_key").alias("node"), F.struct("fingerprint", "length", "short").alias("mark"))
+    keys = lines.select(F.explode("keys").alias("key"), F.col("line_key").alias("node")).repartition("key").distinct()
     lines = lines.select("line_key", "place")
 
     def near(a: Column, b: Column) -> Column:
+        allowed = allowed_edits(a["length"], b["length"], least_similarity)
         close = hamming(a["fingerprint"], b["fingerprint"]) <= max_distance
-        edits = F.call_function("levenshtein", a["short"], b["short"], allowed_edits(a["short"], b["short"], least_similarity))
-        return F.coalesce(edits >= 0, close)
+        short_a, short_b = a["short"], b["short"]
+        edits = F.call_function("levenshtein", short_a["line"], short_b["line"], allowed)
+        alike = (lacking(short_a, short_b) <= 2 * allowed) & (lacking(short_b, short_a) <= 2 * allowed)
+        both_short = short_a.isNotNull() & short_b.isNotNull()
+        return (F.abs(a["length"] - b["length"]) <= allowed) & F.when(both_short, F.when(alike, edits >= 0).otherwise(False)).otherwise(close)
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs)
         nodes = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
         wanted = stored(distinct.join(nodes, "line_key").select("line_key", "first.*"))
-        texts = documents.select(F.col(id_column).alias("own_id"), F.hash(text_column).alias("own_tag"), F.posexplode(F.split(text_column, "\n")).alias("own_no", "line"))
+        # The tag is computed below the step that expands the lines, so once a text and not once a line.
+        texts = documents.select(F.col(id_column).alias("own_id"), F.hash(text_column).alias("own_tag"), F.split(text_column, "\n").alias("lines"))
+        texts = texts.select("own_id", "own_tag", F.posexplode("lines").alias("own_no", "line"))
         # Every text is split once, however many of its lines are wanted.
         place = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_tag") == F.col("tag")) & (F.col("own_no") == F.col("line_no"))
         found = texts.join(broadcast_if_small(wanted), place).select("line_key", F.lower("line").alias("line")).dropDuplicates(["line_key"])
         for end in ("a", "b"):
             pairs = pairs.join(found.select(F.col("line_key").alias(end), F.col("line").alias(f"line_{end}")), end)
-        allowed = allowed_edits(F.col("line_a"), F.col("line_b"), least_similarity)
-        pairs = pairs.where(F.abs(F.length("line_a") - F.length("line_b")) <= allowed)
-        # Equal beginnings and ends don't add to the distance. Expanding a list of one keeps Spark from
-        # computing them anew wherever they are used.
-        ends = F.struct(common_start(F.col("line_a"), F.col("line_b")).alias("start"), common_start(F.reverse("line_a"), F.reverse("line_b")).alias("end"))
-        pairs = pairs.select("*", F.explode(F.array(ends)).alias("same"))
-        rest = F.least("same.end", F.least(F.length("line_a"), F.length("line_b")) - F.col("same.start"))
-        left, right = (F.substring(line, F.col("same.start") + 1, F.length(line) - F.col("same.start") - rest) for line in ("line_a", "line_b"))
-        return pairs.where(F.call_function("levenshtein", left, right, allowed) >= 0).select("a", "b")
+        return similar_pairs(pairs, least_similarity)
 
     groups = link_buckets(keys, near, marks, similar)
     placed = distinct.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left").where("copies > 1 or group is not null")

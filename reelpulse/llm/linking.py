@@ -46,7 +46,7 @@ def link_buckets(
 ) -> DataFrame:
     """(node, group) of nodes linked to another node; nodes without links are left out.
 
-    `keys` has (key, node), with each node at most once under a key. Two nodes are linked if they
+    `keys` has (key, node), partitioned by key, with each node at most once under a key. Two nodes are linked if they
     share a key, `near` holds for their marks and `verify` keeps their pair (a, b). `marks` has
     (node, mark); without it a node is its own mark.
 
@@ -55,9 +55,8 @@ def link_buckets(
     then formed only in buckets that still hold several groups, and only across groups, from the
     nodes outside the bucket's largest group.
     """
-    by_key = keys.repartition("key")  # shuffled once, for counting and for picking the members
-    shared = by_key.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
-    members = by_key.join(shared, "key")
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
+    members = keys.join(shared, "key")
     members = stored(members.join(marks, "node") if marks else members.withColumn("mark", F.col("node")))
     picked = members.groupBy("key").agg(F.min_by(F.struct("node", "mark"), F.xxhash64("node", "key")).alias("head"))
     stars = members.join(picked, "key").where("node <> head.node").where(near(F.col("mark"), F.col("head.mark")))

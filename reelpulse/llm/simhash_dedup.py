@@ -47,7 +47,7 @@ def near_copies(
     """
     prints = stored(with_fingerprints(documents, id_column, text_column, shingle_words))
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    keys = distinct.select(F.explode(deletion_keys(F.col("fingerprint"), max_distance)).alias("key"), F.col("fingerprint").alias("node"))
+    keys = distinct.select(F.explode(deletion_keys(F.col("fingerprint"), max_distance)).alias("key"), F.col("fingerprint").alias("node")).repartition("key")
     groups = link_buckets(keys, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_distance)
     placed = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
     smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
