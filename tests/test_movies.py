@@ -137,3 +137,13 @@ def test_average_rating_job_writes_tuple_lines(spark, tmp_path):
     lines = [r.value for r in spark.read.text(out).collect()]
     want = [f"({r.genre},{r.avg_rating})" for r in result.collect()]
     assert lines == want and lines
+
+
+def test_repeated_lines_are_counted_after_their_shuffle(spark):
+    ratings = spark.createDataFrame([("1", 1, 4.0, "5")] * 2 + [("1", 2, 4.0, "5")], "user_id string, movie_id bigint, rating double, rated_at string")
+    found = rt.repeated_rating_lines(ratings)
+    assert [tuple(row) for row in found.collect()] == [("1", 1, 4.0, "5", 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    prepared = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "HashAggregate" in plan and prepared.count("Exchange") == 1
+    assert prepared.rindex("HashAggregate") < prepared.index("Exchange")
