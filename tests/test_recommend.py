@@ -44,3 +44,12 @@ def test_reason_and_rank_take_the_lower_id(spark):
     got = recommend.recommend_movies(movies, spark.createDataFrame(rows, RATINGS)).collect()
     assert [(r.user_id, r.movie_id, r.rank, r.title, r.because_of) for r in sorted(got, key=lambda r: r.rank)] == [
         ("new", 3, 1, "A", 1), ("new", 4, 2, None, 1)]
+
+
+def test_large_tables_of_movie_values_are_joined_under_several_keys(spark, monkeypatch):
+    ratings = spark.createDataFrame([(str(u), m) for u in range(40) for m in (1, 2, 3)], "user_id string, movie_id bigint")
+    values = spark.createDataFrame([(1, "x"), (2, "y")], "movie_id bigint, value string")
+    for most in (2, 1):
+        monkeypatch.setattr(recommend, "SENT_TO_ALL", most)
+        got = recommend.join_movie_values(ratings, values, "left").groupBy("movie_id", "value").count().collect()
+        assert {tuple(r) for r in got} == {(1, "x", 40), (2, "y", 40), (3, None, 40)}
