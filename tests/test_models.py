@@ -1,6 +1,7 @@
 """Learned models judged by held-out accuracy on rows built here."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,17 @@ def test_a_language_in_one_fold_shifts_no_label(spark):
     rows.append((100, "fr", "où êtes-vous"))
     pred = models.language_predictions(spark.createDataFrame(rows, "seq long, language string, text string"), num_features=1 << 10)
     assert pred.where("seq < 100 and label <> predicted").count() == 0
+
+
+def test_ratings_of_a_frequent_movie_are_joined_in_many_tasks(spark):
+    ratings = spark.createDataFrame([(str(u), 17) for u in range(400)] + [("1", m) for m in range(2000, 2600)], "user_id string, movie_id bigint")
+    assert models.frequent_movies(ratings) == [17]
+    values = spark.createDataFrame([(17, "x"), (2001, "y")], "movie_id bigint, value string").hint("shuffle_merge")
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = models.join_per_movie(ratings, values, [17], "left").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert Counter(r.value for r in got) == {"x": 400, "y": 1, None: 599}
+    assert len({r.task for r in got if r.value == "x"}) > 1
