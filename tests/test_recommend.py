@@ -53,3 +53,14 @@ def test_large_tables_of_movie_values_are_joined_under_several_keys(spark, monke
         monkeypatch.setattr(recommend, "SENT_TO_ALL", most)
         got = recommend.join_movie_values(ratings, values, "left").groupBy("movie_id", "value").count().collect()
         assert {tuple(r) for r in got} == {(1, "x", 40), (2, "y", 40), (3, None, 40)}
+
+
+def test_hidden_movies_come_back_however_values_are_joined(spark, monkeypatch):
+    # Made-up users who like the same four movies; half of them liked 3 last, half 4.
+    rows = [(str(u), m, 5.0, "9" if m == 3 + u % 2 else "1") for u in range(120) for m in (1, 2, 3, 4)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    movies = spark.createDataFrame([(3, "C")], "movie_id bigint, title string")
+    for most in (recommend.SENT_TO_ALL, 0):
+        monkeypatch.setattr(recommend, "SENT_TO_ALL", most)
+        got = Counter((r.movie_id, r.rank, r.recommended) for r in recommend.backtest(movies, ratings).collect())
+        assert got == {(3, 1, 1): 60, (4, 1, 1): 60}
