@@ -80,3 +80,10 @@ def test_ratings_of_a_frequent_movie_are_joined_in_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
     assert Counter(r.value for r in got) == {"x": 400, "y": 1, None: 599}
     assert len({r.task for r in got if r.value == "x"}) > 1
+
+
+def test_trigrams_lower_a_text_once(spark):
+    grams = models.char_trigrams(F.col("text"))
+    assert str(grams).count("lower(") == 1
+    rows = spark.createDataFrame([("ÄbC",), ("",), (None,)], "text string").select(grams).collect()
+    assert [r[0] for r in rows] == [[" äb", "äbc", "bc "], ["  "], [None]]
