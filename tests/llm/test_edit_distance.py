@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from reelpulse.llm.edit_distance import similar_pairs, within_distance
+from reelpulse.llm.edit_distance import least_distances, similar_pairs, within_distance, within_distances
 
 
 def table_distance(a: str, b: str) -> int:
@@ -33,6 +33,27 @@ def test_within_distance_equals_the_table():
             assert within_distance(a, b, allowed) == (distance <= allowed), (a, b, allowed)
 
 
+def test_lower_bounds_spare_unrelated_texts_only():
+    rng = random.Random(2)
+    syllables = ["de ", "la ", "que", "ción", "en", "ar ", "os ", "mi"]
+    pairs, distances = [], []
+    for number in range(120):
+        a = "".join(rng.choice(syllables) for _ in range(rng.randrange(30, 130)))
+        b = "".join(rng.choice(syllables) for _ in range(len(a) // 3))[: len(a)]
+        if number % 2:
+            b = list(a)
+            for place in rng.sample(range(len(a)), rng.randrange(len(a) // 3)):
+                b[place] = rng.choice(["", "x", "ab"])
+            b = "".join(b)
+        distances.append(table_distance(a, b))
+        pairs.append((a, b, rng.choice([len(a) // 5, distances[-1], distances[-1] - 1])))
+    expected = [distance <= allowed for distance, (_, _, allowed) in zip(distances, pairs, strict=True)]
+    assert within_distances(pairs) == expected
+    spared = [least > allowed for least, (_, _, allowed) in zip(least_distances(pairs), pairs, strict=True)]
+    assert sum(spared) > 20
+    assert not any(a and b for a, b in zip(spared, expected, strict=True))
+
+
 def test_similar_pairs_keep_pairs_up_to_the_limit(spark):
     rows = [(1, 2, "abcdefghij", "abcdefghxy"), (1, 3, "abcdefghij", "abcdefgxyz"), (4, 5, "", ""), (6, 7, "", "a")]
     pairs = spark.createDataFrame(rows, "a bigint, b bigint, line_a string, line_b string")
