@@ -239,6 +239,17 @@ def test_pieces_equal_the_library(odd):
         assert codec.decode(some) == library.decode(some)
 
 
+def test_remembered_forms_stay_few(monkeypatch):
+    monkeypatch.setattr(piece_codec, "REMEMBERED_CHARACTERS", 100)
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    codec, library = piece_codec.PieceCodec(model), SentencePieceProcessor(model_file=model)
+    for number in range(200):
+        text = f"often number{number} number{number // 2}"
+        assert codec.encode_batch([text])[0].tolist() == library.encode(text)
+        assert len(codec.remembered) + len(codec.remembered.older) <= 40
+    assert "▁often" in codec.remembered or "▁often" in codec.remembered.older
+
+
 def test_pieces_of_whole_documents(documents, texts, empty):
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     library = SentencePieceProcessor(model_file=model)
